@@ -87,15 +87,19 @@ merged AS (
          NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, 1
   FROM var_codes
 ),
-priced_unfilled AS (
+contributions AS (
   SELECT *,
          CASE WHEN funding_nation = 'Domestic' AND funding_type = 'C''wealth Supported'
               THEN CAST(max_student_contrib AS DECIMAL(12,2)) * eftsl ELSE 0 END AS csp_student_contribution,
          CASE WHEN funding_nation = 'Domestic' AND funding_type = 'C''wealth Supported'
-              THEN CAST(commonwealth_contrib AS DECIMAL(12,2)) * eftsl ELSE 0 END AS csp_commonwealth_contribution,
-         CASE WHEN eftsl > 3 THEN 1 ELSE 0 END AS overload
+              THEN CAST(commonwealth_contrib AS DECIMAL(12,2)) * eftsl ELSE 0 END AS csp_commonwealth_contribution
   FROM merged
 ),
+priced_unfilled AS (
+  SELECT *, csp_student_contribution + csp_commonwealth_contribution AS total_funding,
+         CASE WHEN eftsl > 3 THEN 1 ELSE 0 END AS overload
+  FROM contributions
+),
 priced AS (
   SELECT coalesce(source_file, '0') AS source_file, coalesce(line_ref, 0) AS line_ref,
          coalesce(provider_code, '0') AS provider_code, coalesce(course_id, 0) AS course_id,
