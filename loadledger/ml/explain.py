@@ -37,10 +37,7 @@ from pyspark.sql import functions as F
 @dataclass
 class Leaf:
     features: np.ndarray  # unique feature indices on the path, shape (d,)
-    node_feature: np.ndarray  # feature of each split on the path
-    node_threshold: np.ndarray  # threshold of each split on the path
-    node_left: np.ndarray  # True where the path goes left (x <= threshold)
-    node_slot: np.ndarray  # position in ``features`` of each split's feature
+    tests: list  # per split on the path: (feature, slot in features, left categories or None, threshold, goes left)
     table: np.ndarray  # (2^d, d) contributions per pattern
 
 
@@ -83,6 +80,15 @@ def leaf_table(value: float, z: np.ndarray) -> np.ndarray:
     return table
 
 
+def _goes_left(split: dict):
+    """(categories, threshold) of a split: categorical splits send the listed
+    categories left, continuous ones send x <= threshold left."""
+    values = split["leftCategoriesOrThreshold"]
+    if split["numCategories"] >= 0:
+        return np.array(values, dtype=float), None
+    return None, float(values[0])
+
+
 def build_tree(nodes: dict[int, dict], weight: float) -> Tree:
     """Tabulate every leaf of one tree from its node table."""
     leaves: list[Leaf] = []
@@ -93,32 +99,22 @@ def build_tree(nodes: dict[int, dict], weight: float) -> Tree:
         node = nodes[node_id]
         if node["leftChild"] < 0:
             feats: list[int] = []
-            for f, _, _, _ in path:
-                if f not in feats:
-                    feats.append(f)
+            for step in path:
+                if step[0] not in feats:
+                    feats.append(step[0])
             z = np.ones(len(feats))
-            for f, _, _, ratio in path:
+            for f, _, _, _, ratio in path:
                 z[feats.index(f)] *= ratio
             base += node["prediction"] * reach
-            leaves.append(
-                Leaf(
-                    features=np.array(feats, dtype=int),
-                    node_feature=np.array([p[0] for p in path], dtype=int),
-                    node_threshold=np.array([p[1] for p in path], dtype=float),
-                    node_left=np.array([p[2] for p in path], dtype=bool),
-                    node_slot=np.array([feats.index(p[0]) for p in path], dtype=int),
-                    table=leaf_table(node["prediction"], z),
-                )
-            )
+            tests = [(f, feats.index(f), cats, thr, left) for f, cats, thr, left, _ in path]
+            leaves.append(Leaf(np.array(feats, dtype=int), tests, leaf_table(node["prediction"], z)))
             continue
-        split = node["split"]
-        if split["numCategories"] >= 0:
-            raise ValueError("categorical splits are not used by one-hot encoded features")
-        threshold = split["leftCategoriesOrThreshold"][0]
+        cats, threshold = _goes_left(node["split"])
+        feature = node["split"]["featureIndex"]
         cover = node["cover"]
-        for child, goes_left in ((node["leftChild"], True), (node["rightChild"], False)):
+        for child, left in ((node["leftChild"], True), (node["rightChild"], False)):
             ratio = nodes[child]["cover"] / cover if cover > 0 else 0.0
-            stack.append((child, path + [(split["featureIndex"], threshold, goes_left, ratio)], reach * ratio))
+            stack.append((child, path + [(feature, cats, threshold, left, ratio)], reach * ratio))
     return Tree(weight=weight, base=base, leaves=leaves)
 
 
@@ -147,9 +143,9 @@ def attribute_batch(trees: list[Tree], x: np.ndarray, scale: float = 2.0) -> tup
             if d == 0:
                 continue
             follows = np.ones((x.shape[0], d), dtype=bool)
-            for f, thr, left, slot in zip(leaf.node_feature, leaf.node_threshold, leaf.node_left, leaf.node_slot):
-                goes = (x[:, f] <= thr) if left else (x[:, f] > thr)
-                follows[:, slot] &= goes
+            for f, slot, cats, thr, left in leaf.tests:
+                to_left = np.isin(x[:, f], cats) if cats is not None else x[:, f] <= thr
+                follows[:, slot] &= to_left if left else ~to_left
             pattern = (follows.astype(np.int64) << np.arange(d)).sum(axis=1)
             phi[:, leaf.features] += tree.weight * leaf.table[pattern]
     return scale * phi, scale * base
