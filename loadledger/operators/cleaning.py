@@ -78,15 +78,35 @@ def cast_ids(df: DataFrame, columns: Iterable[str] = LINE_ID_COLUMNS) -> DataFra
     return df.select([truncate_to_long(c).alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
+def finish_clean_lines(distinct: DataFrame, raw_columns: list[str]) -> DataFrame:
+    """Row-wise steps after the dedup: strip text, split the group, type the ids."""
+    stripped = strip_text_columns(distinct.select(raw_columns))
+    split = split_funding_group(stripped)
+    typed = cast_ids(split).withColumn("eftsl", F.col("eftsl").cast(LOAD_TYPE))
+    order = [c for c in raw_columns if c != "funding_group"] + ["funding_nation", "funding_type"]
+    return typed.select(order)
+
+
 def clean_enrolment_lines(raw: DataFrame) -> DataFrame:
     """Raw enrolment lines to clean lines (see the module docstring for the order)."""
     complete = drop_incomplete_lines(raw)
     distinct = drop_duplicate_rows(complete)
-    stripped = strip_text_columns(distinct)
-    split = split_funding_group(stripped)
-    typed = cast_ids(split).withColumn("eftsl", F.col("eftsl").cast(LOAD_TYPE))
-    order = [c for c in raw.columns if c != "funding_group"] + ["funding_nation", "funding_type"]
-    return typed.select(order)
+    return finish_clean_lines(distinct, raw.columns)
+
+
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a row's values, independent of the session time zone.
+
+    Two rows have the same digest exactly when they are equal in every
+    column (nulls equal), so the digest can stand for the row in a dedup.
+    """
+    fields = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, T.TimestampType):
+            c = F.unix_micros(c)
+        fields.append(c.alias(f.name))
+    return F.sha2(F.to_json(F.struct(*fields)), 256)
 
 
 def strip_code_prefix(df: DataFrame, columns: Iterable[str] = CODE_PREFIXED_COLUMNS) -> DataFrame:

@@ -20,10 +20,21 @@ from loadledger.sources.tables import read_table
 
 
 class FundingPipeline:
-    def __init__(self, spark: SparkSession, tables_dir: str, rate_cols: tuple[str, str] = pricing.CURRENT_RATES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        tables_dir: str,
+        rate_cols: tuple[str, str] = pricing.CURRENT_RATES,
+        clean_lines: DataFrame | None = None,
+        statement: DataFrame | None = None,
+    ):
+        """``clean_lines`` and ``statement`` replace the landed inputs when given
+        (for jobs that keep those tables up to date themselves)."""
         self.spark = spark
         self.tables_dir = tables_dir
         self.rate_cols = rate_cols
+        self._clean_lines = clean_lines
+        self._statement = statement
 
     # -- landed tables -------------------------------------------------
     @cached_property
@@ -45,6 +56,8 @@ class FundingPipeline:
     # -- cleaning and matching -----------------------------------------
     @cached_property
     def clean_lines(self) -> DataFrame:
+        if self._clean_lines is not None:
+            return self._clean_lines
         return cleaning.clean_enrolment_lines(self.raw_lines)
 
     @cached_property
@@ -116,6 +129,8 @@ class FundingPipeline:
     # -- reconciliation ------------------------------------------------
     @cached_property
     def statement_now(self) -> DataFrame:
+        if self._statement is not None:
+            return self._statement
         return reconcile.current_statement(self.raw_statement)
 
     def reconciliation(self, threshold=reconcile.DEFAULT_THRESHOLD) -> DataFrame:
