@@ -27,18 +27,22 @@ class FundingPipeline:
         rate_cols: tuple[str, str] = pricing.CURRENT_RATES,
         clean_lines: DataFrame | None = None,
         statement: DataFrame | None = None,
+        raw_lines: DataFrame | None = None,
     ):
-        """``clean_lines`` and ``statement`` replace the landed inputs when given
-        (for jobs that keep those tables up to date themselves)."""
+        """``raw_lines``, ``clean_lines`` and ``statement`` replace the landed
+        inputs when given (for jobs that keep those tables themselves)."""
         self.spark = spark
         self.tables_dir = tables_dir
         self.rate_cols = rate_cols
         self._clean_lines = clean_lines
         self._statement = statement
+        self._raw_lines = raw_lines
 
     # -- landed tables -------------------------------------------------
     @cached_property
     def raw_lines(self) -> DataFrame:
+        if self._raw_lines is not None:
+            return self._raw_lines
         return read_table(self.spark, self.tables_dir, "enrolment_lines")
 
     @cached_property
