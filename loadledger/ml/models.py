@@ -15,6 +15,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,19 @@ BOOSTING_DEPTH = 5
 BOOSTING_STEP = 0.1
 
 
+# Rows per partition of fitting input: iterative fits scan their input many
+# times, and each scan pays a per-task cost, so small inputs are packed into
+# few partitions while large ones keep one partition per million rows.
+ROWS_PER_FIT_PARTITION = 1_000_000
+
+
+def fitting_input(df: DataFrame, rows_per_partition: int = ROWS_PER_FIT_PARTITION) -> DataFrame:
+    """``df`` repartitioned to its size and kept in memory (spilling to disk)."""
+    n = df.count()
+    parts = max(1, -(-n // rows_per_partition))
+    return df.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 @dataclass
 class Encoding:
     """A fitted encoder and the lineage of its output slots."""

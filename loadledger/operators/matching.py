@@ -81,7 +81,9 @@ def assert_unique(df: DataFrame, keys: list[str], what: str) -> DataFrame:
     checked = df.withColumn(
         "_n", F.when(n > 1, F.raise_error(F.concat(F.lit(f"repeated key in {what}: "), key_text))).otherwise(n)
     )
-    return checked.drop("_n")
+    # Filtering on the checked count keeps the check in the plan (an unused
+    # column would be pruned away).
+    return checked.where(F.col("_n") > 0).drop("_n")
 
 
 def merge_enrolments_rates(lines: DataFrame, rates: DataFrame, check_unique_rates: bool = True) -> DataFrame:

@@ -137,7 +137,7 @@ def format_report(recon: DataFrame) -> DataFrame:
     pct = F.round(F.col("pct"), 1) + F.lit(0.0)
     return recon.select(
         *RECON_KEY,
-        F.format_number(F.round(F.col("eftsl"), 2), "#,##0.##").alias("eftsl_text"),
+        F.call_function("format_number", F.round(F.col("eftsl"), 2), F.lit("#,##0.##")).alias("eftsl_text"),
         dollars("internal").alias("internal_text"),
         dollars("external").alias("external_text"),
         dollars("delta").alias("delta_text"),

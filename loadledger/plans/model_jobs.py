@@ -70,11 +70,11 @@ class ModelWorkbench:
 
     def fit(self, name: str, enc: models.Encoding):
         if name == "logistic_regression":
-            return models.fit_logistic(self.encoded(enc, "train", "balanced"))
+            return models.fit_logistic(models.fitting_input(self.encoded(enc, "train", "balanced")))
         if name == "random_forest":
-            return models.forest().fit(self.encoded(enc, "train", "balanced"))
+            return models.forest().fit(models.fitting_input(self.encoded(enc, "train", "balanced")))
         if name == "gradient_boosting":
-            return models.boosted().fit(self.encoded(enc, "train", "positive"))
+            return models.boosted().fit(models.fitting_input(self.encoded(enc, "train", "positive")))
         raise ValueError(name)
 
     @cached_property
@@ -110,13 +110,15 @@ class ModelWorkbench:
         chosen = explain.select_features(self.importance, IMPORTANCE_CUT).orderBy("position")
         return [r["source_column"] for r in chosen.collect()]
 
-    def search(self, parallelism: int = 4) -> list[tuning.SearchResult]:
+    def search(self, parallelism: int = 8) -> list[tuning.SearchResult]:
         enc = self.encoding(self.selected_columns)
         rows = prepare.stratified_folds(self.part("validation"), tuning.N_FOLDS)
         results = []
         for name, mode in (("random_forest", "balanced"), ("gradient_boosting", "positive")):
-            weighted = enc.transform(prepare.with_weights(rows, self.weights, mode)).select(
-                "line_ref", "label", "features", "weight", "fold"
+            weighted = models.fitting_input(
+                enc.transform(prepare.with_weights(rows, self.weights, mode)).select(
+                    "line_ref", "label", "features", "weight", "fold"
+                )
             )
             results.append(tuning.random_search(name, weighted, parallelism=parallelism))
         return results

@@ -28,15 +28,19 @@ class FundingPipeline:
         clean_lines: DataFrame | None = None,
         statement: DataFrame | None = None,
         raw_lines: DataFrame | None = None,
+        check_unique_rates: bool = True,
     ):
         """``raw_lines``, ``clean_lines`` and ``statement`` replace the landed
-        inputs when given (for jobs that keep those tables themselves)."""
+        inputs when given (for jobs that keep those tables themselves).
+        ``check_unique_rates=False`` lets a code with two remaining rate rows
+        double its lines instead of failing the job."""
         self.spark = spark
         self.tables_dir = tables_dir
         self.rate_cols = rate_cols
         self._clean_lines = clean_lines
         self._statement = statement
         self._raw_lines = raw_lines
+        self.check_unique_rates = check_unique_rates
 
     # -- landed tables -------------------------------------------------
     @cached_property
@@ -70,7 +74,7 @@ class FundingPipeline:
 
     @cached_property
     def merged(self) -> DataFrame:
-        return matching.merge_enrolments_rates(self.clean_lines, self.clean_rates)
+        return matching.merge_enrolments_rates(self.clean_lines, self.clean_rates, self.check_unique_rates)
 
     @cached_property
     def priced_unfilled(self) -> DataFrame:
