@@ -86,7 +86,9 @@ def assert_unique(df: DataFrame, keys: list[str], what: str) -> DataFrame:
     return checked.where(F.col("_n") > 0).drop("_n")
 
 
-def merge_enrolments_rates(lines: DataFrame, rates: DataFrame, check_unique_rates: bool = True) -> DataFrame:
+def merge_enrolments_rates(
+    lines: DataFrame, rates: DataFrame, check_unique_rates: bool = True, codes: DataFrame | None = None
+) -> DataFrame:
     """Clean lines joined to clean rates, with orphan and variable codes set aside.
 
     Output is the union of
@@ -97,6 +99,10 @@ def merge_enrolments_rates(lines: DataFrame, rates: DataFrame, check_unique_rate
     (b) one key-only stub per orphan code with ``foe_error = 1``;
     (c) one key-only stub per variable code with ``special_code = 1``.
     Lines of orphan codes are dropped.  Lines with a null code stay, unmatched.
+
+    ``codes`` may give the distinct line codes from an earlier, cheaper plan
+    (for example the complete lines before their dedup, which have the same
+    codes), so the code set does not need the deduplicated lines.
     """
     var_codes = variable_codes(rates).select("foe_code")
     remaining = rates.join(var_codes, "foe_code", "left_anti")
@@ -110,7 +116,7 @@ def merge_enrolments_rates(lines: DataFrame, rates: DataFrame, check_unique_rate
     )
     matched = lines.join(lookup, "foe_code", "left").where(F.col("_rated").isNotNull() | F.col("foe_code").isNull())
 
-    used = line_codes(lines).select("foe_code")
+    used = (codes if codes is not None else line_codes(lines)).select("foe_code")
     unused_rates = remaining.join(used, "foe_code", "left_anti")
 
     joined = (
@@ -119,7 +125,8 @@ def merge_enrolments_rates(lines: DataFrame, rates: DataFrame, check_unique_rate
         .withColumn("foe_error", F.lit(0))
         .withColumn("special_code", F.lit(0))
     )
-    orphan_stubs = orphan_codes(lines, rates).select("foe_code", F.lit(1).alias("foe_error"))
+    orphans = used.join(rate_codes(rates), "foe_code", "left_anti")
+    orphan_stubs = orphans.select("foe_code", F.lit(1).alias("foe_error"))
     variable_stubs = var_codes.select("foe_code", F.lit(1).alias("special_code"))
     merged = joined.unionByName(orphan_stubs, allowMissingColumns=True).unionByName(
         variable_stubs, allowMissingColumns=True
@@ -128,6 +135,11 @@ def merge_enrolments_rates(lines: DataFrame, rates: DataFrame, check_unique_rate
     return merged.select(order)
 
 
+def remaining_rates(rates: DataFrame) -> DataFrame:
+    """Rate rows of codes whose cluster does not vary."""
+    return rates.join(variable_codes(rates).select("foe_code"), "foe_code", "left_anti")
+
+
 def resolve_variable_rates(lines: DataFrame, rates: DataFrame) -> DataFrame:
     """Price lines of variable codes by the E312 / E392 rule.
 

@@ -45,6 +45,51 @@ def dim_cluster(priced: DataFrame, drop_placeholder: bool = False) -> DataFrame:
     return numbered.select(F.col("cluster_code").cast("int"), "funding_cluster")
 
 
+def dim_field_from_parts(remaining: DataFrame, var_codes: DataFrame, orphans: DataFrame) -> DataFrame:
+    """The field dimension without touching line rows.
+
+    Every remaining rate row reaches the priced rows (matched to its lines or
+    on its own), carrying its name; variable and orphan codes carry the
+    placeholder.  So the distinct (code, name) pairs of the priced rows are
+    exactly these, and only the small code sets are needed.
+    """
+    named = remaining.select("foe_code", F.coalesce(F.col("foe_detailed"), F.lit(PLACEHOLDER)).alias("foe_name"))
+    marked = var_codes.select("foe_code").unionByName(orphans.select("foe_code")).select(
+        "foe_code", F.lit(PLACEHOLDER).alias("foe_name")
+    )
+    return named.unionByName(marked).select(F.col("foe_code").cast("int").alias("foe_code"), "foe_name").distinct()
+
+
+def dim_cluster_from_parts(
+    remaining: DataFrame, var_codes: DataFrame, orphans: DataFrame, used_codes: DataFrame, drop_placeholder: bool = False
+) -> DataFrame:
+    """The cluster dimension from the rate card and the small code sets.
+
+    Joined rows (segment 0) are every remaining rate row with its cluster and
+    the lines of variable codes in the placeholder cluster; orphan stubs are
+    segment 1 and variable stubs segment 2, both in the placeholder cluster.
+    """
+    def seg(n: int) -> F.Column:
+        return F.lit(n).alias("s")
+
+    cluster = F.coalesce(F.col("funding_cluster"), F.lit(PLACEHOLDER)).alias("funding_cluster")
+    parts = (
+        remaining.select(cluster, seg(0), "foe_code")
+        .unionByName(
+            var_codes.join(used_codes, "foe_code", "left_semi").select(
+                F.lit(PLACEHOLDER).alias("funding_cluster"), seg(0), "foe_code"
+            )
+        )
+        .unionByName(orphans.select(F.lit(PLACEHOLDER).alias("funding_cluster"), seg(1), "foe_code"))
+        .unionByName(var_codes.select(F.lit(PLACEHOLDER).alias("funding_cluster"), seg(2), "foe_code"))
+    )
+    firsts = parts.groupBy("funding_cluster").agg(F.min(F.struct("s", "foe_code")).alias("_first"))
+    if drop_placeholder:
+        firsts = firsts.where(F.col("funding_cluster") != F.lit(PLACEHOLDER))
+    numbered = firsts.withColumn("cluster_code", F.row_number().over(Window.orderBy("_first", "funding_cluster")))
+    return numbered.select(F.col("cluster_code").cast("int"), "funding_cluster")
+
+
 def dim_course(priced: DataFrame) -> DataFrame:
     """Distinct (course_id, course_type) pairs of real courses (course_id != 0)."""
     return (

@@ -103,7 +103,7 @@ def variable_field_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keys_covered(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = FundingPipeline(spark, tables_dir)
-    return matching.keys_covered(p.clean_lines, p.clean_rates)
+    return matching.keys_covered(p.complete_lines, p.clean_rates)
 
 
 def merge_enrolments_rates(spark: SparkSession, tables_dir: str) -> DataFrame:

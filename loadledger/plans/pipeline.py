@@ -62,6 +62,19 @@ class FundingPipeline:
         return read_table(self.spark, self.tables_dir, "review_outcomes")
 
     # -- cleaning and matching -----------------------------------------
+    @cached_property
+    def complete_lines(self) -> DataFrame:
+        """Lines without missing values, cleaned row by row but not deduplicated.
+
+        Good for anything that only needs distinct values (codes, courses):
+        those are the same with or without repeated rows, and this plan has
+        no shuffle.
+        """
+        if self._clean_lines is not None:
+            return self._clean_lines
+        raw = self.raw_lines
+        return cleaning.finish_clean_lines(cleaning.drop_incomplete_lines(raw), raw.columns)
+
     @cached_property
     def clean_lines(self) -> DataFrame:
         if self._clean_lines is not None:
@@ -72,9 +85,28 @@ class FundingPipeline:
     def clean_rates(self) -> DataFrame:
         return cleaning.clean_rate_card(self.raw_rates)
 
+    @cached_property
+    def line_code_set(self) -> DataFrame:
+        """Distinct field codes of the lines (a map-side combined aggregate)."""
+        return self.complete_lines.select("foe_code").where(F.col("foe_code").isNotNull()).distinct()
+
+    @cached_property
+    def variable_codes(self) -> DataFrame:
+        return matching.variable_codes(self.clean_rates).select("foe_code")
+
+    @cached_property
+    def remaining_rates(self) -> DataFrame:
+        return matching.remaining_rates(self.clean_rates)
+
+    @cached_property
+    def orphan_codes(self) -> DataFrame:
+        return self.line_code_set.join(matching.rate_codes(self.clean_rates), "foe_code", "left_anti")
+
     @cached_property
     def merged(self) -> DataFrame:
-        return matching.merge_enrolments_rates(self.clean_lines, self.clean_rates, self.check_unique_rates)
+        return matching.merge_enrolments_rates(
+            self.clean_lines, self.clean_rates, self.check_unique_rates, codes=self.line_code_set
+        )
 
     @cached_property
     def priced_unfilled(self) -> DataFrame:
@@ -85,17 +117,27 @@ class FundingPipeline:
         return pricing.fill_missing(self.priced_unfilled)
 
     # -- star schema ---------------------------------------------------
+    # The dimensions need only the rate card and small code sets, never the
+    # deduplicated lines, so a job that also builds the fact shuffles the
+    # lines once.
     @cached_property
     def dim_field(self) -> DataFrame:
-        return star.dim_field(self.priced)
+        return star.dim_field_from_parts(self.remaining_rates, self.variable_codes, self.orphan_codes)
 
     @cached_property
     def dim_cluster(self) -> DataFrame:
-        return star.dim_cluster(self.priced)
+        return star.dim_cluster_from_parts(
+            self.remaining_rates, self.variable_codes, self.orphan_codes, self.line_code_set
+        )
+
+    @cached_property
+    def kept_lines(self) -> DataFrame:
+        """Complete lines whose code is not an orphan (the lines that reach the merge)."""
+        return self.complete_lines.join(self.orphan_codes, "foe_code", "left_anti")
 
     @cached_property
     def dim_course(self) -> DataFrame:
-        return star.dim_course(self.priced)
+        return star.dim_course(self.kept_lines)
 
     @cached_property
     def fact(self) -> DataFrame:
@@ -115,12 +157,17 @@ class FundingPipeline:
 
     def wide_star_tables(self) -> dict[str, DataFrame]:
         """The star before its storage casts: bigint keys, unrounded measures."""
-        priced = self.priced
-        fact = star.fact_rows(priced).join(self.dim_cluster, "funding_cluster", "left")
+        fact = star.fact_rows(self.priced).join(self.dim_cluster, "funding_cluster", "left")
+        named = self.remaining_rates.select(
+            "foe_code", F.coalesce(F.col("foe_detailed"), F.lit(star.PLACEHOLDER)).alias("foe_name")
+        )
+        marked = self.variable_codes.unionByName(self.orphan_codes.select("foe_code")).select(
+            "foe_code", F.lit(star.PLACEHOLDER).alias("foe_name")
+        )
         return {
-            "dim_field": priced.select("foe_code", F.col("foe_detailed").alias("foe_name")).distinct(),
+            "dim_field": named.unionByName(marked).distinct(),
             "dim_cluster": self.dim_cluster,
-            "dim_course": priced.where(F.col("course_id") != 0)
+            "dim_course": self.kept_lines.where(F.col("course_id") != 0)
             .select("course_id", F.col("course_type_broad").alias("course_type"))
             .distinct(),
             "fact_funding": fact.select(
