@@ -59,6 +59,25 @@ def variable_codes(rates: DataFrame) -> DataFrame:
     )
 
 
+def rate_index(rates: DataFrame) -> DataFrame:
+    """Clean rate rows with per-code facts from one window over the code.
+
+    ``_variable``: some row of the code varies with E312 / E392;
+    ``_rows``: the code's number of rows; ``_first``: one row per code.
+    The rate card is small and of fixed size, so one pass gives everything
+    the matching needs, and callers may cache the result.
+    """
+    by_code = Window.partitionBy("foe_code")
+    is_var = (F.col("is_funding_cluster_variable") == F.lit("Yes")).cast("int")
+    order = Window.partitionBy("foe_code").orderBy(*[F.col(c).asc_nulls_first() for c in rates.columns])
+    return rates.select(
+        "*",
+        (F.coalesce(F.max(is_var).over(by_code), F.lit(0)) == 1).alias("_variable"),
+        F.count(F.lit(1)).over(by_code).alias("_rows"),
+        (F.row_number().over(order) == 1).alias("_first"),
+    )
+
+
 def orphan_codes(lines: DataFrame, rates: DataFrame) -> DataFrame:
     """Distinct line codes without any rate row, with their line counts."""
     return line_codes(lines).join(rate_codes(rates), "foe_code", "left_anti")
@@ -87,7 +106,11 @@ def assert_unique(df: DataFrame, keys: list[str], what: str) -> DataFrame:
 
 
 def merge_enrolments_rates(
-    lines: DataFrame, rates: DataFrame, check_unique_rates: bool = True, codes: DataFrame | None = None
+    lines: DataFrame,
+    rates: DataFrame,
+    check_unique_rates: bool = True,
+    codes: DataFrame | None = None,
+    index: DataFrame | None = None,
 ) -> DataFrame:
     """Clean lines joined to clean rates, with orphan and variable codes set aside.
 
@@ -102,12 +125,18 @@ def merge_enrolments_rates(
 
     ``codes`` may give the distinct line codes from an earlier, cheaper plan
     (for example the complete lines before their dedup, which have the same
-    codes), so the code set does not need the deduplicated lines.
+    codes), so the code set does not need the deduplicated lines.  ``index``
+    may give :func:`rate_index` of ``rates`` (for example cached).
     """
-    var_codes = variable_codes(rates).select("foe_code")
-    remaining = rates.join(var_codes, "foe_code", "left_anti")
+    idx = index if index is not None else rate_index(rates)
+    var_codes = idx.where(F.col("_variable") & F.col("_first")).select("foe_code")
+    remaining = idx.where(~F.col("_variable"))
     if check_unique_rates:
-        remaining = assert_unique(remaining, ["foe_code"], "remaining rate card")
+        repeated = F.raise_error(F.concat(F.lit("repeated key in remaining rate card: "), F.col("foe_code").cast("string")))
+        # Filtering on the checked count keeps the check in the plan.
+        remaining = remaining.where(F.when(F.col("_rows") > 1, repeated).otherwise(F.col("_rows")) > 0)
+    remaining = remaining.select(rates.columns)
+    all_codes = idx.where(F.col("_first")).select("foe_code")
 
     # Rate side of the line join: remaining rate rows, plus one marker row per
     # variable code so that its lines survive with null rate columns.
@@ -125,7 +154,7 @@ def merge_enrolments_rates(
         .withColumn("foe_error", F.lit(0))
         .withColumn("special_code", F.lit(0))
     )
-    orphans = used.join(rate_codes(rates), "foe_code", "left_anti")
+    orphans = used.join(all_codes, "foe_code", "left_anti")
     orphan_stubs = orphans.select("foe_code", F.lit(1).alias("foe_error"))
     variable_stubs = var_codes.select("foe_code", F.lit(1).alias("special_code"))
     merged = joined.unionByName(orphan_stubs, allowMissingColumns=True).unionByName(

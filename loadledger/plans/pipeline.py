@@ -83,7 +83,13 @@ class FundingPipeline:
 
     @cached_property
     def clean_rates(self) -> DataFrame:
-        return cleaning.clean_rate_card(self.raw_rates)
+        return self.rate_index.select(self.raw_rates.columns)
+
+    @cached_property
+    def rate_index(self) -> DataFrame:
+        """Clean rate rows with per-code facts, cached: the rate card is
+        reference data of fixed size that every job reads several times."""
+        return matching.rate_index(cleaning.clean_rate_card(self.raw_rates)).cache()
 
     @cached_property
     def line_code_set(self) -> DataFrame:
@@ -92,20 +98,30 @@ class FundingPipeline:
 
     @cached_property
     def variable_codes(self) -> DataFrame:
-        return matching.variable_codes(self.clean_rates).select("foe_code")
+        idx = self.rate_index
+        return idx.where(F.col("_variable") & F.col("_first")).select("foe_code")
 
     @cached_property
     def remaining_rates(self) -> DataFrame:
-        return matching.remaining_rates(self.clean_rates)
+        idx = self.rate_index
+        return idx.where(~F.col("_variable")).select(self.raw_rates.columns)
+
+    @cached_property
+    def rate_code_set(self) -> DataFrame:
+        return self.rate_index.where(F.col("_first")).select("foe_code")
 
     @cached_property
     def orphan_codes(self) -> DataFrame:
-        return self.line_code_set.join(matching.rate_codes(self.clean_rates), "foe_code", "left_anti")
+        return self.line_code_set.join(self.rate_code_set, "foe_code", "left_anti")
 
     @cached_property
     def merged(self) -> DataFrame:
         return matching.merge_enrolments_rates(
-            self.clean_lines, self.clean_rates, self.check_unique_rates, codes=self.line_code_set
+            self.clean_lines,
+            self.clean_rates,
+            self.check_unique_rates,
+            codes=self.line_code_set,
+            index=self.rate_index,
         )
 
     @cached_property
