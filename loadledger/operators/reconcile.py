@@ -190,3 +190,24 @@ def cluster_field_gaps(recon: DataFrame) -> DataFrame:
         F.col("providers").cast("bigint"),
         F.col("flagged_providers").cast("bigint"),
     )
+
+
+def statement_coverage(fact: DataFrame, statement_now: DataFrame) -> DataFrame:
+    """Per provider: keys with calculated funding but no statement line, and the reverse.
+
+    A statement line of 0 and a missing statement line look the same in the
+    reconciliation (external 0); this report tells them apart, so missing
+    statement lines can be chased.  Both sides are aggregated by key first.
+    """
+    internal = internal_funding(fact).select(*RECON_KEY, F.col("internal"), F.lit(True).alias("_calc"))
+    stated = statement_now.select(*RECON_KEY, F.col("statement_amount").alias("external"), F.lit(True).alias("_stated"))
+    both = internal.join(stated, RECON_KEY, "full")
+    calc_only = F.col("_calc") & F.col("_stated").isNull()
+    stated_only = F.col("_stated") & F.col("_calc").isNull()
+    return both.groupBy("provider_code").agg(
+        F.count_if(F.col("_calc") & F.col("_stated")).alias("keys_matched"),
+        F.count_if(calc_only).alias("keys_without_statement"),
+        F.count_if(stated_only).alias("keys_without_calculation"),
+        F.coalesce(F.sum(F.when(calc_only, F.col("internal"))), F.lit(0)).cast("decimal(22,2)").alias("unstated_internal"),
+        F.coalesce(F.sum(F.when(stated_only, F.col("external"))), F.lit(0)).cast("decimal(22,2)").alias("uncalculated_external"),
+    )

@@ -249,6 +249,12 @@ def cluster_field_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.cluster_field_gaps(FundingPipeline(spark, tables_dir).reconciliation())
 
 
+def provider_statement_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per provider, keys and amounts present on only one side of the reconciliation."""
+    p = FundingPipeline(spark, tables_dir)
+    return reconcile.statement_coverage(p.fact_with_cluster, p.statement_now)
+
+
 # -- overviews and profiles ---------------------------------------------------------
 def eftsl_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.eftsl_overview(FundingPipeline(spark, tables_dir).priced)
