@@ -17,6 +17,7 @@ from loadledger.functions.text import strip_ws
 from loadledger.plans.pipeline import FundingPipeline
 from loadledger.session import job_dir
 from loadledger.sources.tables import read_table
+from loadledger.sources.workbooks import read_workbooks
 
 
 def _write_parquet(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
@@ -32,6 +33,17 @@ def ingest_enrolment_workbooks(spark: SparkSession, tables_dir: str) -> DataFram
     return _write_parquet(spark, raw, "raw_enrolment_lines")
 
 
+def land_workbooks(spark: SparkSession, workbook_dir: str, table_path: str, sheet: str = "Sheet1") -> DataFrame:
+    """Land every .xlsx workbook under ``workbook_dir`` as the raw enrolment table.
+
+    The workbooks are decoded in parallel, one file per task slot, and typed
+    by the declared schema; the landed table replaces the earlier one.
+    """
+    raw = read_workbooks(spark, workbook_dir, sheet)
+    raw.write.mode("overwrite").parquet(table_path)
+    return spark.read.parquet(table_path)
+
+
 def drop_incomplete_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.drop_incomplete_lines(FundingPipeline(spark, tables_dir).raw_lines)
 
