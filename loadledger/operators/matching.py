@@ -6,7 +6,7 @@ the lines where they are and brings the rate side to them: Spark's planner
 broadcasts the rate-side relations when its size estimate is under
 ``spark.sql.autoBroadcastJoinThreshold`` (and adaptive execution re-checks
 the runtime size of aggregated key sets), falling back to a shuffled join
-otherwise.  The one full outer join of the reference is rewritten as a left
+otherwise.  The full outer join of lines and rates is planned as a left
 join of the lines plus the rate rows that no line uses, so no shuffle of the
 line side is needed and a hot field code cannot pile up in one task.
 """
@@ -105,12 +105,17 @@ def assert_unique(df: DataFrame, keys: list[str], what: str) -> DataFrame:
     return checked.where(F.col("_n") > 0).drop("_n")
 
 
+def used_codes(lines: DataFrame, codes: DataFrame | None = None) -> DataFrame:
+    return (codes if codes is not None else line_codes(lines)).select("foe_code")
+
+
 def merge_enrolments_rates(
     lines: DataFrame,
     rates: DataFrame,
     check_unique_rates: bool = True,
     codes: DataFrame | None = None,
     index: DataFrame | None = None,
+    flag_rows: bool = False,
 ) -> DataFrame:
     """Clean lines joined to clean rates, with orphan and variable codes set aside.
 
@@ -127,6 +132,11 @@ def merge_enrolments_rates(
     (for example the complete lines before their dedup, which have the same
     codes), so the code set does not need the deduplicated lines.  ``index``
     may give :func:`rate_index` of ``rates`` (for example cached).
+
+    ``flag_rows=True`` keeps the real lines instead: lines of orphan codes
+    stay with ``foe_error = 1``, lines of variable codes get
+    ``special_code = 1``, and no stubs are added, so the merged rows keep
+    all the load of the lines.
     """
     idx = index if index is not None else rate_index(rates)
     var_codes = idx.where(F.col("_variable") & F.col("_first")).select("foe_code")
@@ -143,9 +153,22 @@ def merge_enrolments_rates(
     lookup = remaining.select("foe_code", *RATE_VALUE_COLUMNS).withColumn("_rated", F.lit(True)).unionByName(
         var_codes.withColumn("_rated", F.lit(True)), allowMissingColumns=True
     )
-    matched = lines.join(lookup, "foe_code", "left").where(F.col("_rated").isNotNull() | F.col("foe_code").isNull())
+    joined_lines = lines.join(lookup, "foe_code", "left")
+    if flag_rows:
+        var_flag = var_codes.select("foe_code", F.lit(1).alias("_var_line"))
+        flagged = joined_lines.join(var_flag, "foe_code", "left").select(
+            "*",
+            F.when(F.col("_rated").isNull() & F.col("foe_code").isNotNull(), 1).otherwise(0).alias("foe_error"),
+            F.coalesce(F.col("_var_line"), F.lit(0)).alias("special_code"),
+        )
+        unused = remaining.join(used_codes(lines, codes), "foe_code", "left_anti")
+        out = flagged.drop("_rated", "_var_line").unionByName(
+            unused.withColumn("foe_error", F.lit(0)).withColumn("special_code", F.lit(0)), allowMissingColumns=True
+        )
+        return out.select([c for c in lines.columns] + list(RATE_VALUE_COLUMNS) + ["foe_error", "special_code"])
+    matched = joined_lines.where(F.col("_rated").isNotNull() | F.col("foe_code").isNull())
 
-    used = (codes if codes is not None else line_codes(lines)).select("foe_code")
+    used = used_codes(lines, codes)
     unused_rates = remaining.join(used, "foe_code", "left_anti")
 
     joined = (

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadledger.functions.money import stored_load, stored_money
+from loadledger.operators.matching import assert_unique
 from loadledger.operators.pricing import PAID_TYPE
 
 # The text the fill writes into missing text cells; it marks rows without a
@@ -113,7 +114,8 @@ def fact_funding(priced: DataFrame, clusters: DataFrame, keep_cluster_text: bool
     cents from its unrounded product.  The cluster key comes from the
     (tiny) cluster dimension.
     """
-    rows = fact_rows(priced).join(clusters, "funding_cluster", "left")
+    # A repeated cluster text would multiply fact rows; fail instead.
+    rows = fact_rows(priced).join(assert_unique(clusters, ["funding_cluster"], "cluster dimension"), "funding_cluster", "left")
     cols = [
         "provider_code",
         F.col("foe_code").cast("int").alias("foe_code"),

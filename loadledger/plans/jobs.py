@@ -9,6 +9,8 @@ back; the others return a lazy DataFrame.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from loadledger.plans.pipeline import FundingPipeline
 from loadledger.session import job_dir
 from loadledger.sources.tables import read_table
 from loadledger.sources.workbooks import read_workbooks
+from loadledger.streaming.statement import upsert_statement
 
 
 def _write_parquet(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
@@ -219,10 +222,9 @@ def conform_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- reconciliation -------------------------------------------------------------
 def current_funding_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest statement line per key, merged into the current statement table."""
-    from loadledger.streaming.statement import upsert_statement
-
     statement = FundingPipeline(spark, tables_dir).raw_statement
-    return upsert_statement(spark, statement, job_dir(spark, "current_statement"), replace=True)
+    key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return upsert_statement(spark, statement, job_dir(spark, f"current_statement/{key}"))
 
 
 def reconcile_funding(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -141,3 +141,13 @@ def test_variable_codes_priced_by_attributes(spark):
     clean_rates = cleaning.clean_rate_card(rates_df(spark, rates))
     out = {r.line_ref: r.funding_cluster for r in matching.resolve_variable_rates(lines, clean_rates).collect()}
     assert out == {1: "Funding Cluster 2", 2: "Funding Cluster 1", 3: "Funding Cluster 2", 4: "Funding Cluster 1"}
+
+
+def test_flagging_real_rows_keeps_all_load(spark):
+    lines, rates, _ = _j4(spark)
+    flagged = matching.merge_enrolments_rates(lines, rates, flag_rows=True)
+    rows = {r.line_ref: (r.foe_error, r.special_code) for r in flagged.where("line_ref is not null").collect()}
+    assert rows == {1: (0, 0), 2: (0, 1), 3: (1, 0), 4: (1, 0)}
+    total = flagged.agg({"eftsl": "sum"}).first()[0]
+    assert total == lines.agg({"eftsl": "sum"}).first()[0]
+    assert flagged.where("line_ref is null").count() == 1  # the rate row no line uses
