@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadledger.session import shared_root
+
 AUC_RANGES = 1024
 
 
@@ -52,6 +54,10 @@ def roc_auc(scored: DataFrame, label: str = "label", score: str = "probability",
     per_score = scored.groupBy(F.col(score).cast("double").alias("s")).agg(
         F.count_if(y).alias("pos"), F.count_if(~y).alias("neg")
     )
+    # The distinct-score table feeds three branches; writing it once keeps
+    # the scoring plan from running three times.
+    shared_root(scored.sparkSession)
+    per_score = per_score.checkpoint(eager=True)
     fractions = [i / ranges for i in range(1, ranges)]
     bounds = per_score.agg(F.percentile_approx("s", fractions, 10 * ranges)).scalar()
     ranged = per_score.withColumn("_b", bounds).select(

@@ -74,3 +74,24 @@ def test_incremental_fact_equals_full_build(spark, small_tables, scratch):
     assert normalise(refresh.read_fact(spark, state).collect()) == want
     courses = normalise(refresh.read_dim_course(spark, state).collect())
     assert courses == normalise(FundingPipeline(spark, small_tables).dim_course.collect())
+
+
+def test_live_reconciliation_equals_batch(spark, small_tables, scratch):
+    from loadledger.streaming import reconciliation
+
+    raw = read_table(spark, small_tables, "enrolment_lines")
+    lines = _write_parts(raw.where(F.col("source_file").isNotNull()), f"{scratch}/lines_staged", "source_file", 3)
+    stmts = _write_parts(read_table(spark, small_tables, "funding_statement"), f"{scratch}/stmt_staged", "statement_id", 2)
+    lines_in, stmt_in = f"{scratch}/lines_in", f"{scratch}/stmt_in"
+    os.makedirs(lines_in)
+    os.makedirs(stmt_in)
+    os.link(lines[0], f"{lines_in}/a.parquet")
+    os.link(stmts[1], f"{stmt_in}/b.parquet")
+    state = f"{scratch}/state"
+    reconciliation.run_reconciliation_streams(spark, small_tables, lines_in, stmt_in, state, max_files=1)
+    os.link(lines[1], f"{lines_in}/b.parquet")
+    os.link(lines[2], f"{lines_in}/c.parquet")
+    os.link(stmts[0], f"{stmt_in}/a.parquet")
+    got = reconciliation.run_reconciliation_streams(spark, small_tables, lines_in, stmt_in, state, max_files=1)
+    want = FundingPipeline(spark, small_tables).reconciliation()
+    assert normalise(got.collect()) == normalise(want.collect())
