@@ -25,6 +25,7 @@ attribution is doubled accordingly.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -151,28 +152,69 @@ def attribute_batch(trees: list[Tree], x: np.ndarray, scale: float = 2.0) -> tup
     return scale * phi, scale * base
 
 
+def used_slots(trees: list[Tree]) -> list[int]:
+    """Feature slots that some split uses; every other slot's attribution is 0."""
+    return sorted({int(f) for tree in trees for leaf in tree.leaves for f in leaf.features})
+
+
+def _remap(trees: list[Tree], position: dict[int, int]) -> list[Tree]:
+    out = []
+    for tree in trees:
+        leaves = [
+            Leaf(
+                np.array([position[int(f)] for f in leaf.features], dtype=int),
+                [(position[int(f)], slot, cats, thr, left) for f, slot, cats, thr, left in leaf.tests],
+                leaf.table,
+            )
+            for leaf in tree.leaves
+        ]
+        out.append(Tree(tree.weight, tree.base, leaves))
+    return out
+
+
 def attribute_rows(
-    spark: SparkSession, model, rows: DataFrame, model_path: str, key: str = "line_ref", scale: float = 2.0
+    spark: SparkSession,
+    model,
+    rows: DataFrame,
+    model_path: str,
+    key: str = "line_ref",
+    scale: float = 2.0,
+    slot_value: Callable[[int], F.Column] | None = None,
 ) -> DataFrame:
     """Long table (key, slot, attribution, base_value) over all of ``rows``.
 
-    ``rows`` carries ``key`` and an assembled ``features`` vector; the sum of a
-    row's attributions plus ``base_value`` is its class-1 log-odds.
+    Only slots that the trees split on are emitted: the others are exactly 0
+    (they never change a prediction), and leaving them out keeps the output
+    proportional to rows times used features, not rows times all slots (a
+    one-hot column with a level per provider would otherwise make it grow
+    with the square of the data).  ``slot_value(slot)`` gives the column
+    expression of one encoded slot; by default it is read from an assembled
+    ``features`` vector.  The sum of a row's attributions plus
+    ``base_value`` is its class-1 log-odds.
     """
     trees = load_trees(spark, model, model_path)
-    dense = rows.select(F.col(key).alias("key"), vector_to_array("features").alias("x"))
+    used = used_slots(trees)
+    trees = _remap(trees, {s: i for i, s in enumerate(used)})
+    if slot_value is None:
+
+        def slot_value(slot: int) -> F.Column:
+            return vector_to_array("features")[slot]
+
+    values = F.array(*[slot_value(s).cast("double") for s in used]) if used else F.array().cast("array<double>")
+    dense = rows.select(F.col(key).alias("key"), values.alias("x"))
+    used_array = np.array(used, dtype=np.int32)
 
     def explain(batches):
         for pdf in batches:
-            if pdf.empty:
+            if pdf.empty or len(used_array) == 0:
                 continue
-            x = np.vstack(pdf["x"].to_numpy())
+            x = np.vstack(pdf["x"].to_numpy()).astype(float)
             phi, base = attribute_batch(trees, x, scale)
             n, m = phi.shape
             yield pd.DataFrame(
                 {
                     "key": np.repeat(pdf["key"].to_numpy(), m),
-                    "slot": np.tile(np.arange(m, dtype=np.int32), n),
+                    "slot": np.tile(used_array, n),
                     "attribution": phi.reshape(-1),
                     "base_value": np.full(n * m, base),
                 }
@@ -182,6 +224,24 @@ def attribute_rows(
     return out.withColumnRenamed("key", key)
 
 
+def slot_expressions(slots: list[tuple[int, str, str | None]]) -> Callable[[int], F.Column]:
+    """Encoded slot values computed from the source columns (JVM-side).
+
+    A categorical slot is 1 when its column equals the level (an unseen or
+    missing value gives 0 everywhere, as the one-hot encoder does); a numeric
+    slot is the column itself.
+    """
+    by_slot = {slot: (col, level) for slot, col, level in slots}
+
+    def value(slot: int) -> F.Column:
+        col, level = by_slot[slot]
+        if level is None:
+            return F.col(col).cast("double")
+        return F.coalesce((F.col(col) == F.lit(level)).cast("double"), F.lit(0.0))
+
+    return value
+
+
 def feature_importance(attributions: DataFrame, lineage: DataFrame) -> DataFrame:
     """Mean absolute attribution per slot (0 for unused slots), ranked."""
     mean_abs = attributions.groupBy("slot").agg(F.avg(F.abs("attribution")).alias("importance"))

@@ -97,9 +97,15 @@ class ModelWorkbench:
 
     @cached_property
     def attributions(self) -> DataFrame:
-        rows = self.encoded(self.full_encoding, "validation")
+        """Attributions of the boosted model over the validation rows.
+
+        Slot values are computed from the source columns, only for the slots
+        the trees use, so no dense vector of every slot is built per row.
+        """
+        rows = self.part("validation")
         path = job_dir(self.spark, "boosted_model")
-        return explain.attribute_rows(self.spark, self.boosted_model, rows, path)
+        slot_value = explain.slot_expressions(self.full_encoding.slots)
+        return explain.attribute_rows(self.spark, self.boosted_model, rows, path, slot_value=slot_value)
 
     @cached_property
     def importance(self) -> DataFrame:

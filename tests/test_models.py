@@ -193,3 +193,24 @@ def test_training_set_has_one_row_per_reviewed_line(spark, small_tables):
     ts = wb.training_set
     assert ts.count() == ts.select("line_ref").distinct().count()
     assert "label" in ts.columns and ts.where(F.col("label").isNull()).count() == 0
+
+
+def test_attributions_from_source_columns_match_encoded_vectors(spark, small_tables, scratch):
+    from loadledger.plans.model_jobs import ModelWorkbench
+
+    wb = ModelWorkbench(spark, small_tables)
+    model = models.boosted(rounds=5).fit(wb.encoded(wb.full_encoding, "train", "positive"))
+    rows = wb.part("validation")
+    by_columns = explain.attribute_rows(
+        spark, model, rows, f"{scratch}/a", slot_value=explain.slot_expressions(wb.full_encoding.slots)
+    ).collect()
+    by_vector = explain.attribute_rows(spark, model, wb.encoded(wb.full_encoding, "validation"), f"{scratch}/b").collect()
+    def pairs(rows):
+        return sorted(((r.line_ref, r.slot), round(r.attribution, 12)) for r in rows)
+
+    assert pairs(by_columns) == pairs(by_vector)
+    margins = {r.line_ref: 2 * r.rawPrediction[1] for r in model.transform(wb.encoded(wb.full_encoding, "validation")).collect()}
+    totals: dict[int, float] = {}
+    for r in by_columns:
+        totals[r.line_ref] = totals.get(r.line_ref, r.base_value) + r.attribution
+    assert all(abs(totals[k] - margins[k]) < 1e-9 for k in totals)
