@@ -63,3 +63,19 @@ def test_rate_card_cleaning(spark):
     assert clean[10102].foe_detailed is None
     assert (clean[10102].special_course_code, clean[10102].max_contrib_indicator) == ("No", "Yes")
     assert (clean[10102].is_funding_cluster_variable, clean[10102].funding_cluster) == ("Yes", "Funding Cluster 2")
+
+
+def test_exact_quantiles_interpolate_across_many_ranges(spark):
+    import numpy as np
+
+    from loadledger.operators.profiling import exact_quantiles
+
+    rng = np.random.default_rng(7)
+    xs = np.concatenate([rng.integers(0, 50, 500), np.full(700, 13), rng.random(300) * 1000]).astype(float)
+    rows = [("a", float(v)) for v in xs] + [("b", float(v)) for v in (1, 2, 3, 4)] + [("c", 5.0), ("c", None)]
+    df = spark.createDataFrame(rows, "column_name string, v double")
+    got = {(r.column_name, r.i): r.value for r in exact_quantiles(df, [0.25, 0.5, 0.75], ranges=8).collect()}
+    for i, p in enumerate([0.25, 0.5, 0.75]):
+        assert got[("a", i)] == pytest.approx(float(np.quantile(xs, p)), abs=1e-9)
+        assert got[("c", i)] == 5.0
+    assert [got[("b", i)] for i in range(3)] == [1.75, 2.5, 3.25]
