@@ -47,12 +47,12 @@ def latest_review_labels(reviews: DataFrame) -> DataFrame:
     )
 
 
-def discrepancy_training_set(priced: DataFrame, labels: DataFrame) -> DataFrame:
-    """One row per reviewed priced line: features and its latest label.
+def line_features(priced: DataFrame) -> DataFrame:
+    """One feature row per priced line (line_ref not 0).
 
     Rows of one line are equal in every feature after cleaning (padding
     variants differ only in text that is stripped), so the smallest feature
-    tuple stands for the line; the label is never a feature.
+    tuple stands for the line.
     """
     lines = priced.where(F.col("line_ref") != 0).select(
         "line_ref",
@@ -67,9 +67,13 @@ def discrepancy_training_set(priced: DataFrame, labels: DataFrame) -> DataFrame:
             "provider_code",
         ).alias("_f"),
     )
-    one = lines.groupBy("line_ref").agg(F.min("_f").alias("_f"))
-    joined = one.join(labels.select("line_ref", "label"), "line_ref", "inner")
-    return joined.select("line_ref", F.col("label").cast("int"), "_f.*").select(TRAINING_COLUMNS)
+    return lines.groupBy("line_ref").agg(F.min("_f").alias("_f")).select("line_ref", "_f.*")
+
+
+def discrepancy_training_set(priced: DataFrame, labels: DataFrame) -> DataFrame:
+    """One row per reviewed priced line: features and its latest label (never a feature)."""
+    joined = line_features(priced).join(labels.select("line_ref", "label"), "line_ref", "inner")
+    return joined.withColumn("label", F.col("label").cast("int")).select(TRAINING_COLUMNS)
 
 
 def rank_within(df: DataFrame, label: str, key: str, seed: int, bits: int = HASH_BUCKET_BITS) -> DataFrame:

@@ -224,6 +224,27 @@ def evaluate_selected(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wb.evaluate(wb.selected_columns)
 
 
+REVIEW_QUEUE_SIZE = 100
+
+
+def review_queue(spark: SparkSession, tables_dir: str, size: int = REVIEW_QUEUE_SIZE) -> DataFrame:
+    """The unreviewed lines most likely to hold a discrepancy, for the next reviews.
+
+    Every priced line without a review is scored by the logistic model fitted
+    on the training split; the ``size`` highest probabilities are returned in
+    order (a top-k report: each task keeps its own top rows, then they merge).
+    """
+    wb = ModelWorkbench(spark, tables_dir)
+    enc = wb.full_encoding
+    model = wb.fit("logistic_regression", enc)
+    features = prepare.line_features(wb.pipeline.priced)
+    unreviewed = features.join(wb.labels.select("line_ref"), "line_ref", "left_anti").withColumn("label", F.lit(0))
+    scored = models.score(model, enc.transform(unreviewed), keep=("line_ref", "provider_code", "eftsl"))
+    top = scored.orderBy(F.col("probability").desc(), F.col("line_ref")).limit(size)
+    rank = F.row_number().over(Window.orderBy(F.col("probability").desc(), F.col("line_ref")))
+    return top.select(rank.cast("int").alias("rank"), "line_ref", "provider_code", "eftsl", "probability")
+
+
 def random_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tuning.search_table(spark, ModelWorkbench(spark, tables_dir).search())
 
