@@ -48,26 +48,31 @@ def land_workbooks(spark: SparkSession, workbook_dir: str, table_path: str, shee
 
 
 def drop_incomplete_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines without a missing value outside the two optional course attributes; grand-total rows go."""
     return cleaning.drop_incomplete_lines(FundingPipeline(spark, tables_dir).raw_lines)
 
 
 def drop_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One copy of raw lines equal in every column, compared before any trimming."""
     return cleaning.drop_duplicate_rows(FundingPipeline(spark, tables_dir).raw_lines)
 
 
 def strip_text_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines with Unicode white space stripped from both ends of every text cell."""
     raw = FundingPipeline(spark, tables_dir).raw_lines
     text = cleaning.string_columns(raw)
     return cleaning.strip_text_columns(raw).select("source_file", "line_ref", *[c for c in text if c != "source_file"])
 
 
 def split_funding_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each line's funding group split into nation and funding type at the first separators."""
     raw = FundingPipeline(spark, tables_dir).raw_lines.where(F.col("line_ref").isNotNull())
     stripped = raw.select("line_ref", strip_ws("funding_group").alias("funding_group"))
     return cleaning.split_funding_group(stripped, keep=True)
 
 
 def cast_line_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four float ids of complete lines as integers, truncated toward zero."""
     complete = cleaning.drop_incomplete_lines(FundingPipeline(spark, tables_dir).raw_lines)
     return cleaning.cast_ids(complete).select("line_ref", *cleaning.LINE_ID_COLUMNS)
 
@@ -83,16 +88,19 @@ def clean_rate_card(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def strip_code_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rate-card field names without their leading code and separator."""
     raw = FundingPipeline(spark, tables_dir).raw_rates
     return cleaning.strip_code_prefix(raw).select("foe_code", *cleaning.CODE_PREFIXED_COLUMNS)
 
 
 def recode_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rate card's E312 and E392 indicators recoded to Yes or No."""
     raw = FundingPipeline(spark, tables_dir).raw_rates
     return cleaning.recode_indicators(raw).select("foe_code", "funding_cluster", *profiling.INDICATOR_COLUMNS)
 
 
 def preview_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first five clean lines in a stated order, for a quick look."""
     lines = FundingPipeline(spark, tables_dir).clean_lines
     top = profiling.preview(lines, ["line_ref", "source_file", "unit_level_name", "extracted_at"])
     return top.select(
@@ -101,6 +109,7 @@ def preview_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def probe_code_pattern(spark: SparkSession, tables_dir: str, pattern: str = "130101|990000") -> DataFrame:
+    """Clean lines whose field code, written as an integer, matches a regular expression."""
     lines = FundingPipeline(spark, tables_dir).clean_lines
     hit = F.coalesce(F.col("foe_code").cast("string").rlike(pattern), F.lit(False))
     return lines.where(hit).select("line_ref", "provider_code", "foe_code", "eftsl")
@@ -108,15 +117,18 @@ def probe_code_pattern(spark: SparkSession, tables_dir: str, pattern: str = "130
 
 # -- key audit and matching ----------------------------------------------------
 def orphan_field_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line field codes with no rate row, with their clean line counts."""
     p = FundingPipeline(spark, tables_dir)
     return matching.orphan_codes(p.clean_lines, p.clean_rates)
 
 
 def variable_field_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rate-card codes whose cluster varies with E312 or E392, with their row counts."""
     return matching.variable_codes(FundingPipeline(spark, tables_dir).clean_rates)
 
 
 def keys_covered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether every line field code has a rate, and how many codes do not."""
     p = FundingPipeline(spark, tables_dir)
     return matching.keys_covered(p.complete_lines, p.clean_rates)
 
@@ -127,6 +139,7 @@ def merge_enrolments_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resolve_variable_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of variable codes priced at the rate row their course attributes select."""
     p = FundingPipeline(spark, tables_dir)
     return matching.resolve_variable_rates(p.clean_lines, p.clean_rates)
 
@@ -161,6 +174,7 @@ def price_enrolments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fill_missing_merged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merged rows with contributions, every missing number 0 and text '0'."""
     p = FundingPipeline(spark, tables_dir)
     filled = pricing.fill_missing(pricing.add_contributions(p.merged))
     return filled.select(
@@ -169,6 +183,7 @@ def fill_missing_merged(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def list_flagged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stub rows that set aside orphan and variable field codes."""
     priced = FundingPipeline(spark, tables_dir).priced
     flagged = priced.where((F.col("foe_error") == 1) | (F.col("special_code") == 1))
     kind = F.when(F.col("foe_error") == 1, F.lit("orphan")).otherwise(F.lit("variable"))
@@ -176,10 +191,12 @@ def list_flagged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def missing_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns of the priced rows ranked by missing values before the fill."""
     return profiling.missing_ranking(FundingPipeline(spark, tables_dir).priced_unfilled)
 
 
 def price_grandfathered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commonwealth funding at current and grandfathered rates per provider and field."""
     current = FundingPipeline(spark, tables_dir)
     old = FundingPipeline(spark, tables_dir, rate_cols=pricing.GRANDFATHERED_RATES)
     return reports.price_grandfathered(current.fact, star.fact_funding(old.priced, current.dim_cluster))
@@ -187,35 +204,43 @@ def price_grandfathered(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- star schema and checks ----------------------------------------------------
 def dim_field(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Field dimension: code and detailed name, placeholder '0' for codes without a rate."""
     return FundingPipeline(spark, tables_dir).dim_field
 
 
 def dim_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster dimension numbered in first-seen order, placeholder included."""
     return FundingPipeline(spark, tables_dir).dim_cluster
 
 
 def dim_course(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Course dimension: course id and degree level of real courses."""
     return FundingPipeline(spark, tables_dir).dim_course
 
 
 def fact_funding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Funding fact: one row per rated supported place with stored load and contributions."""
     return FundingPipeline(spark, tables_dir).fact
 
 
 def check_primary_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated or null keys of the three dimensions."""
     return checks.check_primary_keys(FundingPipeline(spark, tables_dir).wide_star_tables())
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Required warehouse columns that hold nulls."""
     return checks.check_not_null(FundingPipeline(spark, tables_dir).wide_star_tables())
 
 
 def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact keys missing from their dimension."""
     tables = FundingPipeline(spark, tables_dir).wide_star_tables()
     return checks.check_foreign_keys(tables["fact_funding"], tables)
 
 
 def conform_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warehouse values outside declared integer ranges, text lengths or decimal precision."""
     return checks.conform_types(FundingPipeline(spark, tables_dir).wide_star_tables())
 
 
@@ -228,38 +253,46 @@ def current_funding_statement(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def reconcile_funding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calculated against stated funding per provider, cluster and field, flagged at 10%."""
     return FundingPipeline(spark, tables_dir).reconciliation()
 
 
 def variance_flags(spark: SparkSession, tables_dir: str, threshold: float | str | None = 10) -> DataFrame:
+    """Delta, percent gap and flag of each reconciliation row at a chosen threshold."""
     return reconcile.variance_flags(FundingPipeline(spark, tables_dir).reconciliation(), threshold)
 
 
 def filter_reconciliation(
     spark: SparkSession, tables_dir: str, cluster: str = "Funding Cluster 2", code_part: str = " 01 "
 ) -> DataFrame:
+    """Reconciliation rows of one cluster whose padded code contains a given part."""
     return reconcile.filter_reconciliation(FundingPipeline(spark, tables_dir).reconciliation(), cluster, code_part)
 
 
 def reconciliation_kpis(
     spark: SparkSession, tables_dir: str, cluster: str = "Funding Cluster 2", code_part: str = " 01 "
 ) -> DataFrame:
+    """Headline totals of the filtered reconciliation, gap percent as a ratio of sums."""
     return reconcile.reconciliation_kpis(filter_reconciliation(spark, tables_dir, cluster, code_part))
 
 
 def reconciliation_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sorted clusters of the reconciliation, for a filter list."""
     return reconcile.reconciliation_clusters(FundingPipeline(spark, tables_dir).reconciliation())
 
 
 def format_reconciliation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Display text of each reconciliation row."""
     return reconcile.format_report(FundingPipeline(spark, tables_dir).reconciliation())
 
 
 def provider_gap_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten providers with the largest absolute funding gap."""
     return reconcile.provider_gap_ranking(FundingPipeline(spark, tables_dir).reconciliation())
 
 
 def cluster_field_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Funding, gap and share of flagged providers per cluster and field."""
     return reconcile.cluster_field_gaps(FundingPipeline(spark, tables_dir).reconciliation())
 
 
@@ -271,38 +304,47 @@ def provider_statement_coverage(spark: SparkSession, tables_dir: str) -> DataFra
 
 # -- overviews and profiles ---------------------------------------------------------
 def eftsl_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load by nation, degree level and fee type with every subtotal."""
     return reports.eftsl_overview(FundingPipeline(spark, tables_dir).priced)
 
 
 def csp_payment_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Supported-place payment by course, unit, field and cluster, and in total."""
     return reports.csp_payment_overview(FundingPipeline(spark, tables_dir).priced)
 
 
 def field_load_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load by broad, narrow and detailed field with rollup subtotals."""
     return reports.field_load_by_level(FundingPipeline(spark, tables_dir).clean_lines)
 
 
 def overload_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and load above 3 EFTSL per provider and degree level."""
     return reports.overload_report(FundingPipeline(spark, tables_dir).clean_lines)
 
 
 def approx_load_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate load quartiles and 90th percentile per funding type."""
     return reports.approx_load_quantiles(FundingPipeline(spark, tables_dir).clean_lines)
 
 
 def approx_distinct_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct units and courses per field code."""
     return reports.approx_distinct_units(FundingPipeline(spark, tables_dir).clean_lines)
 
 
 def profile_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name, type, position and non-null count of each raw line column."""
     return profiling.profile_shape(FundingPipeline(spark, tables_dir).raw_lines)
 
 
 def profile_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, deviation, min, exact quartiles and max of the numeric line columns."""
     return profiling.profile_numeric(FundingPipeline(spark, tables_dir).raw_lines)
 
 
 def profile_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing values per column of the raw lines and the raw rate card."""
     p = FundingPipeline(spark, tables_dir)
     return profiling.missing_counts(p.raw_lines, "enrolment_lines").unionByName(
         profiling.missing_counts(p.raw_rates, "rate_card")
@@ -310,9 +352,11 @@ def profile_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def funding_group_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequency of each raw funding group value, most frequent first."""
     counts = profiling.value_counts(FundingPipeline(spark, tables_dir).raw_lines, "funding_group")
     return counts.orderBy(F.col("n").desc(), F.col("funding_group"))
 
 
 def indicator_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequencies of the two rate-card indicators before and after recoding."""
     return profiling.indicator_value_counts(FundingPipeline(spark, tables_dir).raw_rates)

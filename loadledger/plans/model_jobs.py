@@ -137,6 +137,7 @@ def rank_by_auc(results: DataFrame) -> DataFrame:
 
 
 def reference_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training rows scored by the fixed reference score (a quarter of the load)."""
     ts = ModelWorkbench(spark, tables_dir).training_set
     s = F.col("eftsl") / F.lit(REFERENCE_SCORE_DIVISOR)
     return ts.select(
@@ -146,34 +147,42 @@ def reference_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- jobs ----------------------------------------------------------------------
 def latest_review_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One label per reviewed line, from its latest review."""
     return ModelWorkbench(spark, tables_dir).labels
 
 
 def discrepancy_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features and latest label of every reviewed priced line."""
     return ModelWorkbench(spark, tables_dir).training_set
 
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train, validation or test for each training row, 70/15/15 within each label."""
     return ModelWorkbench(spark, tables_dir).split.select("line_ref", "label", "split")
 
 
 def class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Balanced weights and the positive-class ratio of the training split."""
     return ModelWorkbench(spark, tables_dir).weights
 
 
 def encode_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Slot lineage of the encoding fitted on the training split."""
     return ModelWorkbench(spark, tables_dir).full_encoding.lineage(spark)
 
 
 def classification_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy, precision, recall and F1 of the fixed reference score."""
     return metrics.classification_metrics(reference_scored(spark, tables_dir))
 
 
 def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact ROC AUC of the fixed reference score, ties counting half."""
     return metrics.roc_auc(reference_scored(spark, tables_dir))
 
 
 def fit_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coefficients of the class-balanced L2 logistic regression, intercept as slot -1."""
     wb = ModelWorkbench(spark, tables_dir)
     enc = wb.full_encoding
     model = wb.fit("logistic_regression", enc)
@@ -183,27 +192,32 @@ def fit_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test-split scores of the class-balanced random forest."""
     wb = ModelWorkbench(spark, tables_dir)
     model = wb.fit("random_forest", wb.full_encoding)
     return models.score(model, wb.encoded(wb.full_encoding, "test"))
 
 
 def fit_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test-split scores of the boosted trees with a positive-class weight."""
     wb = ModelWorkbench(spark, tables_dir)
     return models.score(wb.boosted_model, wb.encoded(wb.full_encoding, "test"))
 
 
 def score_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test-split scores of the logistic regression."""
     wb = ModelWorkbench(spark, tables_dir)
     model = wb.fit("logistic_regression", wb.full_encoding)
     return models.score(model, wb.encoded(wb.full_encoding, "test"))
 
 
 def evaluate_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test metrics of the three classifiers, ranked by ROC AUC."""
     return ModelWorkbench(spark, tables_dir).evaluate()
 
 
 def attribute_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shapley attributions of the boosted model's log-odds per validation line and used slot."""
     wb = ModelWorkbench(spark, tables_dir)
     lineage = wb.full_encoding.lineage(spark)
     return wb.attributions.join(F.broadcast(lineage), "slot").select(
@@ -212,14 +226,17 @@ def attribute_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean absolute attribution per encoded slot, ranked."""
     return ModelWorkbench(spark, tables_dir).importance
 
 
 def select_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Source columns with a slot whose importance is above 0.01."""
     return explain.select_features(ModelWorkbench(spark, tables_dir).importance, IMPORTANCE_CUT)
 
 
 def evaluate_selected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test metrics of the three classifiers refitted on the selected columns."""
     wb = ModelWorkbench(spark, tables_dir)
     return wb.evaluate(wb.selected_columns)
 
@@ -246,6 +263,7 @@ def review_queue(spark: SparkSession, tables_dir: str, size: int = REVIEW_QUEUE_
 
 
 def random_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Random search of forest and boosting settings by 3-fold stratified ROC AUC."""
     return tuning.search_table(spark, ModelWorkbench(spark, tables_dir).search())
 
 
