@@ -134,8 +134,13 @@ def keys_covered(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_enrolments_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merged lines and rates, written as the merged table."""
-    return _write_parquet(spark, FundingPipeline(spark, tables_dir).merged, "merged")
+    """Merged lines and rates, written as the merged table.
+
+    The job fails when a remaining rate code has two rows, because each of
+    its lines would be priced twice; the other jobs keep such rows as a bag.
+    """
+    merged = FundingPipeline(spark, tables_dir, check_unique_rates=True).merged
+    return _write_parquet(spark, merged, "merged")
 
 
 def resolve_variable_rates(spark: SparkSession, tables_dir: str) -> DataFrame:

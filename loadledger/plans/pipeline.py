@@ -28,12 +28,13 @@ class FundingPipeline:
         clean_lines: DataFrame | None = None,
         statement: DataFrame | None = None,
         raw_lines: DataFrame | None = None,
-        check_unique_rates: bool = True,
+        check_unique_rates: bool = False,
     ):
         """``raw_lines``, ``clean_lines`` and ``statement`` replace the landed
         inputs when given (for jobs that keep those tables themselves).
-        ``check_unique_rates=False`` lets a code with two remaining rate rows
-        double its lines instead of failing the job."""
+        A field code with two remaining rate rows doubles its lines (rows
+        join as a bag); ``check_unique_rates=True`` fails the job instead,
+        as the merge job does."""
         self.spark = spark
         self.tables_dir = tables_dir
         self.rate_cols = rate_cols

@@ -44,21 +44,19 @@ ODD_STAGES = {
 @pytest.mark.parametrize("name", sorted(ODD_STAGES))
 def test_odd_rows_match_reference_sql(spark, data_dir, name):
     """Nulls, repeated rows and repeated keys: a repeated remaining rate code
-    multiplies its lines when the uniqueness check is switched off."""
+    multiplies its lines."""
     odd = os.path.join(data_dir, "odd")
     if not os.path.isdir(odd):
         pytest.skip("no odd tables")
-    pipeline = FundingPipeline(spark, odd, check_unique_rates=False)
+    pipeline = FundingPipeline(spark, odd)
     got = normalise(tuple(r) for r in ODD_STAGES[name](pipeline).collect())
     want = normalise(duck_rows(odd, reference_sql(name)))
     assert got == want
 
 
-def test_repeated_remaining_rate_fails_by_default(spark, data_dir):
+def test_merge_job_fails_on_a_repeated_remaining_rate(spark, data_dir):
     odd = os.path.join(data_dir, "odd")
     if not os.path.isdir(odd):
         pytest.skip("no odd tables")
-    from pyspark.errors import PySparkException
-
-    with pytest.raises((PySparkException, Exception), match="repeated key"):
-        FundingPipeline(spark, odd).merged.count()
+    with pytest.raises(Exception, match="repeated key"):
+        jobs.merge_enrolments_rates(spark, odd)
