@@ -30,6 +30,7 @@ class ModelWorkbench:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.pipeline = FundingPipeline(spark, tables_dir)
+        self._fitted: dict = {}
 
     @cached_property
     def labels(self) -> DataFrame:
@@ -69,13 +70,25 @@ class ModelWorkbench:
         return out.select(cols)
 
     def fit(self, name: str, enc: models.Encoding):
-        if name == "logistic_regression":
-            return models.fit_logistic(models.fitting_input(self.encoded(enc, "train", "balanced")))
-        if name == "random_forest":
-            return models.forest().fit(models.fitting_input(self.encoded(enc, "train", "balanced")))
-        if name == "gradient_boosting":
-            return models.boosted().fit(models.fitting_input(self.encoded(enc, "train", "positive")))
-        raise ValueError(name)
+        """Fit one of the three classifiers on the encoded training split (memoised)."""
+        key = (name, tuple(s[1:] for s in enc.slots))
+        if key in self._fitted:
+            return self._fitted[key]
+        mode = "positive" if name == "gradient_boosting" else "balanced"
+        rows = models.fitting_input(self.encoded(enc, "train", mode))
+        try:
+            if name == "logistic_regression":
+                model = models.fit_logistic(rows)
+            elif name == "random_forest":
+                model = models.forest().fit(rows)
+            elif name == "gradient_boosting":
+                model = models.boosted().fit(rows)
+            else:
+                raise ValueError(name)
+        finally:
+            rows.unpersist()
+        self._fitted[key] = model
+        return model
 
     @cached_property
     def boosted_model(self):
@@ -126,7 +139,10 @@ class ModelWorkbench:
                     "line_ref", "label", "features", "weight", "fold"
                 )
             )
-            results.append(tuning.random_search(name, weighted, parallelism=parallelism))
+            try:
+                results.append(tuning.random_search(name, weighted, parallelism=parallelism))
+            finally:
+                weighted.unpersist()
         return results
 
 
