@@ -21,19 +21,26 @@ RECON_KEY = ["provider_code", "funding_cluster", "foe_code"]
 DEFAULT_THRESHOLD = 10.0
 
 
-def current_statement(statement: DataFrame) -> DataFrame:
-    """The latest line per (provider, trimmed cluster, integer code).
-
-    Latest means the largest issued_at, then the largest statement_id, so
-    applying the lines in any order or batch split gives the same table.
-    """
-    keyed = statement.select(
+def keyed_statement_lines(statement: DataFrame) -> DataFrame:
+    """Statement lines with their normalised key (trimmed cluster, integer code)."""
+    return statement.select(
         F.col("provider_code"),
         strip_ws("funding_cluster").alias("funding_cluster"),
         code_from_text("foe_code").alias("foe_code"),
-        F.struct("issued_at", "statement_id", "statement_amount").alias("_v"),
+        "statement_id",
+        "statement_amount",
+        "issued_at",
     )
-    latest = keyed.groupBy(*RECON_KEY).agg(F.max("_v").alias("_v"))
+
+
+def latest_per_key(keyed: DataFrame) -> DataFrame:
+    """One row per key: the line with the largest (issued_at, statement_id).
+
+    A max is commutative and idempotent, so merging lines in any order, in
+    any batch split or twice gives the same result; it combines map-side.
+    """
+    v = F.struct("issued_at", "statement_id", "statement_amount")
+    latest = keyed.groupBy(*RECON_KEY).agg(F.max(v).alias("_v"))
     return latest.select(
         *RECON_KEY,
         F.col("_v.statement_id").alias("statement_id"),
@@ -42,6 +49,11 @@ def current_statement(statement: DataFrame) -> DataFrame:
     )
 
 
+def current_statement(statement: DataFrame) -> DataFrame:
+    """The latest line per (provider, trimmed cluster, integer code)."""
+    return latest_per_key(keyed_statement_lines(statement))
+
+
 def internal_funding(fact: DataFrame) -> DataFrame:
     """Stored fact values summed per (provider, cluster text, integer code)."""
     return fact.groupBy(

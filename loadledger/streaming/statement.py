@@ -18,9 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from loadledger.functions.codes import code_from_text
-from loadledger.functions.text import strip_ws
-from loadledger.operators.reconcile import RECON_KEY
+from loadledger.operators.reconcile import RECON_KEY, keyed_statement_lines, latest_per_key
 from loadledger.schemas import FUNDING_STATEMENT
 from loadledger.session import shared_root
 
@@ -32,30 +30,6 @@ CURRENT_SCHEMA = (
 )
 
 
-def keyed_lines(lines: DataFrame) -> DataFrame:
-    """Statement lines with their normalised key (trimmed cluster, integer code)."""
-    return lines.select(
-        F.col("provider_code"),
-        strip_ws("funding_cluster").alias("funding_cluster"),
-        code_from_text("foe_code").alias("foe_code"),
-        "statement_id",
-        "statement_amount",
-        "issued_at",
-    )
-
-
-def latest_per_key(keyed: DataFrame) -> DataFrame:
-    """One row per key: max over (issued_at, statement_id), combined map-side."""
-    v = F.struct("issued_at", "statement_id", "statement_amount")
-    latest = keyed.groupBy(*RECON_KEY).agg(F.max(v).alias("_v"))
-    return latest.select(
-        *RECON_KEY,
-        F.col("_v.statement_id").alias("statement_id"),
-        F.col("_v.statement_amount").alias("statement_amount"),
-        F.col("_v.issued_at").alias("issued_at"),
-    )
-
-
 def _bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*RECON_KEY), F.lit(buckets)).cast("int")
 
@@ -87,7 +61,7 @@ def upsert_statement(
     ``replace=True`` rebuilds the table from ``lines`` alone.  Returns the
     current table, read back.
     """
-    incoming = latest_per_key(keyed_lines(lines)).withColumn("bucket", _bucket(buckets))
+    incoming = latest_per_key(keyed_statement_lines(lines)).withColumn("bucket", _bucket(buckets))
     if replace or not _exists(spark, table_path):
         incoming.write.mode("overwrite").partitionBy("bucket").parquet(table_path)
         return read_current(spark, table_path)
