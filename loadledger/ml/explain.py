@@ -122,6 +122,7 @@ def build_tree(nodes: dict[int, dict], weight: float) -> Tree:
 def load_trees(spark: SparkSession, model, path: str) -> list[Tree]:
     """Save ``model`` under ``path`` and rebuild its trees with leaf tables."""
     model.write().overwrite().save(path)
+    # The node table is the model itself (trees x nodes), not data.
     rows = spark.read.parquet(f"{path}/data").select("treeID", "nodeData").collect()
     per_tree: dict[int, dict[int, dict]] = {}
     for r in rows:

@@ -127,6 +127,7 @@ class ModelWorkbench:
     @cached_property
     def selected_columns(self) -> list[str]:
         chosen = explain.select_features(self.importance, IMPORTANCE_CUT).orderBy("position")
+        # At most one row per source feature column.
         return [r["source_column"] for r in chosen.collect()]
 
     def search(self, parallelism: int = 8) -> list[tuning.SearchResult]:
