@@ -9,14 +9,21 @@ documents is the plain Jaccard similarity of their cells.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import factorial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from loadledger.llm.common import components, numbered, written
 from loadledger.llm.hashing import GOLDEN, Words, mix
 
+#: Rows of a block on the asking side, and on the side that they are compared with.
+BLOCK_ASKING, BLOCK_OTHERS = 500, 2000
+#: The chance that at most 0, 1, 2, ... darts fall on a cell in a unit of time (Poisson with mean 1).
+DARTS = np.cumsum([np.exp(-1) / factorial(n) for n in range(16)])
+
 
 def cells(words: np.ndarray, width: int) -> np.ndarray:
     """One hash for each occurrence of a shingle; a text under ``width`` words is one shingle."""
@@ -35,24 +42,22 @@ def cells(words: np.ndarray, width: int) -> np.ndarray:
 def signature(cell: np.ndarray, size: int) -> np.ndarray:
     """The earliest dart of each of ``size`` coordinates.
 
-    Every cell is hit by darts at random times, one per unit of time on
-    average, drawn from its hash; a dart also falls on a random coordinate.
-    Two documents agree on a coordinate with a probability equal to their
-    similarity.  Darts are thrown up to a time at which all coordinates are
-    expected to be hit, and twice as long if one is not.
+    Each cell is hit by one dart per unit of time on average: its hash and the
+    unit's number say how many darts fall there, when, and on which
+    coordinate.  Two documents agree on a coordinate with a probability equal
+    to their similarity.  Darts are thrown up to a time at which all
+    coordinates are expected to be hit, and twice as long if one is not.
     """
     until = size * (np.log(size) + 2) / len(cell)
     while True:
-        state, time = cell, np.zeros(len(cell))
-        darts, times = [], []
-        while len(state):
-            state = mix(state)
-            time = time - np.log(((state >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0**53)
-            state, time = state[time < until], time[time < until]
-            darts.append(mix(state ^ GOLDEN))
-            times.append(time)
-        dart = np.concatenate(darts)
-        dart = dart[np.argsort(-np.concatenate(times), kind="stable")]
+        units = np.arange(np.ceil(until), dtype=np.uint64)
+        region = mix(cell[:, None] ^ mix(units)).ravel()
+        count = np.searchsorted(DARTS, (region >> np.uint64(11)) * 2.0**-53)
+        number = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        dart = mix(np.repeat(region, count) + number.astype(np.uint64))
+        time = np.repeat(np.tile(units.astype(float), len(cell)), count) + (dart >> np.uint64(11)) * 2.0**-53
+        dart, time = dart[time < until], time[time < until]
+        dart = mix(dart[np.argsort(-time)])
         slot = (dart % np.uint64(size)).astype(np.int64)
         out, hit = np.zeros(size, np.uint64), np.zeros(size, bool)
         out[slot], hit[slot] = dart, True  # of repeated slots the last, so the earliest dart, stays
@@ -68,7 +73,7 @@ def _sketches(bands: int, rows: int, width: int):
             for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
                 digests, keys, sets = [], [], []
                 for text in part.column("text"):
-                    cell = cells(words((text.as_py() or "").lower()), width)
+                    cell = cells(words(text.as_py() or ""), width)
                     if not len(cell):
                         digests.append(None), keys.append(None), sets.append(None)
                         continue
@@ -106,6 +111,49 @@ def _similar(threshold: float):
     return run
 
 
+def _block_links(threshold: float):
+    """Links between the ``asks`` rows and the other rows of a block, one for each component they lead to."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        asking, others = rows[rows["asks"]], rows[~rows["asks"]]
+        found = []
+        if len(asking) and len(others):
+            sets = [np.frombuffer(c, np.uint32) for c in others["cells"]]
+            sizes = np.array([len(c) for c in sets])
+            every, start = np.concatenate(sets), np.cumsum(sizes) - sizes
+            own, row_id = others["own"].to_numpy(), others["row_id"].to_numpy()
+            for a, a_own, cell in zip(asking["row_id"], asking["own"], asking["cells"], strict=True):
+                cell = np.frombuffer(cell, np.uint32)
+                place = np.minimum(np.searchsorted(cell, every), len(cell) - 1)
+                shared = np.add.reduceat((cell[place] == every).astype(np.int64), start)
+                near = np.flatnonzero((shared >= threshold * (len(cell) + sizes - shared)) & (own != a_own))
+                found += [(a, row_id[i]) for i in near[np.unique(own[near], return_index=True)[1]]]
+        return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
+
+    return run
+
+
+def _rest_links(placed: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links of the members outside their bucket's main component with all other members of the bucket.
+
+    Both sides are dealt into blocks of bounded size, and a task compares one
+    block with another, so neither pairs nor a whole bucket ever meet in one place.
+    """
+    outside = placed.where("own <> main").select("bucket", "row_id", "own")
+    sizes = written(outside.groupBy("bucket").agg(F.count("*").alias("outside")), "outside")
+    members = written(placed.join(sizes, "bucket").select(
+        "bucket", "row_id", "own", (F.col("own") != F.col("main")).alias("strays"),
+        F.ceil(F.col("outside") / BLOCK_ASKING).alias("x"), F.ceil(F.col("n") / BLOCK_OTHERS).alias("y")).join(
+        sets.select("row_id", "cells"), "row_id"), "blocks")
+
+    def dealt(rows: DataFrame, asks: bool, own: str, other: str) -> DataFrame:
+        blocks = F.sequence(F.lit(0).cast("long"), F.col(other) - 1)
+        return rows.select("bucket", F.lit(asks).alias("asks"), "row_id", "own", "cells",
+                           F.pmod(F.xxhash64("row_id"), F.col(own)).alias(own), F.explode(blocks).alias(other))
+
+    blocks = dealt(members.where("strays"), True, "x", "y").unionByName(dealt(members, False, "y", "x"))
+    return written(blocks.groupBy("bucket", "x", "y").applyInPandas(_block_links(threshold), "a long, b long"), "links")
+
+
 def _links(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) whose documents reach the similarity, compared cell by cell."""
     rows = pairs.join(sets.select(F.col("row_id").alias("a"), F.col("cells").alias("x")), "a").join(
@@ -115,20 +163,22 @@ def _links(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-    threshold: float = 0.8, width: int = 5, bands: int = 20, rows: int = 5,
+    threshold: float = 0.8, width: int = 5, bands: int = 32, rows: int = 7,
 ) -> DataFrame:
     """Classes of documents joined by chains of near copies: id, class_id, class_size, kept.
 
     Returns one row per input row.  ``class_id`` is the smallest id of the
     class, ``class_size`` its number of rows, and ``kept`` is true for exactly
     one row of each class.  A pair at the threshold shares a band with a
-    probability of 0.9996 at the default 20 bands of 5 rows, closer pairs with
+    probability of 0.9995 at the default 32 bands of 7 rows, closer pairs with
     more; every link is confirmed on the whole texts.
 
+    Words are what white space separates, compared as they are written.
     Texts with equal cells are one candidate.  In each bucket of a band all
     members are compared with its most shared member.  Only members that end
     up outside that one's component are then compared with the rest of the
-    bucket, so no link is lost and a large group of copies needs few pairs.
+    bucket, block by block, so no link is lost and a large group of copies
+    needs few pairs.
 
     Null, empty and blank texts are near copies of nothing.  Repeated rows and
     repeated or null ids are separate documents; a null id sorts last.
@@ -163,15 +213,11 @@ def near_duplicates(
     def group(node: str) -> DataFrame:
         return linked.select(F.col("node").alias(node), F.col("component").alias(f"{node}_group"))
 
-    placed = members.select("bucket", "row_id").join(leaders, "bucket").join(group("row_id"), "row_id", "left").join(
+    placed = written(members.join(leaders, "bucket").join(group("row_id"), "row_id", "left").join(
         group("leader"), "leader", "left").select(
-        "bucket", "row_id", F.coalesce("row_id_group", "row_id").alias("own"),
-        F.coalesce("leader_group", "leader").alias("main"))
-    outside = written(placed.where("own <> main"), "outside")
-    rest = outside.select("bucket", F.col("row_id").alias("a"), F.col("own").alias("a_group")).join(
-        placed.select("bucket", F.col("row_id").alias("b"), F.col("own").alias("b_group")), "bucket").where(
-        "a_group <> b_group").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    more = _links(rest.join(links, ["a", "b"], "left_anti"), sketches, threshold)
+        "bucket", "row_id", "n", F.coalesce("row_id_group", "row_id").alias("own"),
+        F.coalesce("leader_group", "leader").alias("main")), "placed")
+    more = _rest_links(placed, sketches, threshold)
 
     groups = written(components(links.union(more).union(later.select("row_id", "first"))), "classes")
     rows_in = sketches.select("row_id", "id").join(
