@@ -15,7 +15,9 @@ from loadledger.functions.text import strip_ws
 
 def padded_code(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
-    return F.lpad(c.cast("bigint").cast("string"), 6, "0")
+    text = c.cast("bigint").cast("string")
+    # lpad also cuts longer text, which would merge two codes.
+    return F.when(F.length(text) < 6, F.lpad(text, 6, "0")).otherwise(text)
 
 
 def broad_code(col: Column | str) -> Column:

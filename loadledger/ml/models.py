@@ -31,17 +31,13 @@ BOOSTING_DEPTH = 5
 BOOSTING_STEP = 0.1
 
 
-# Rows per partition of fitting input: iterative fits scan their input many
-# times, and each scan pays a per-task cost, so small inputs are packed into
-# few partitions while large ones keep one partition per million rows.
-ROWS_PER_FIT_PARTITION = 1_000_000
+def fitting_input(df: DataFrame) -> DataFrame:
+    """``df`` in partitions of the advised size, kept in memory (spilling to disk).
 
-
-def fitting_input(df: DataFrame, rows_per_partition: int = ROWS_PER_FIT_PARTITION) -> DataFrame:
-    """``df`` repartitioned to its size and kept in memory (spilling to disk)."""
-    n = df.count()
-    parts = max(1, -(-n // rows_per_partition))
-    return df.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    Iterative fits scan their input many times, and each scan pays a cost per
+    task; adaptive execution packs small inputs into few partitions.
+    """
+    return df.hint("rebalance").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 @dataclass

@@ -73,13 +73,17 @@ def add_variance(df: DataFrame, threshold: float | str | None = DEFAULT_THRESHOL
     )
 
 
+def field_names(fields: DataFrame) -> DataFrame:
+    """One name per field code; of several, the first in alphabetical order."""
+    return fields.groupBy(F.col("foe_code").cast("bigint").alias("foe_code")).agg(F.min("foe_name").alias("foe_name"))
+
+
 def reconcile(fact: DataFrame, statement_now: DataFrame, fields: DataFrame, threshold=DEFAULT_THRESHOLD) -> DataFrame:
     """One row per key on either side; a missing side counts as zero."""
     internal = internal_funding(fact)
     external = statement_now.select(*RECON_KEY, F.col("statement_amount").alias("external"))
     both = internal.join(external, RECON_KEY, "full")
-    names = fields.select(F.col("foe_code").cast("bigint").alias("foe_code"), F.col("foe_name"))
-    rows = both.join(names, "foe_code", "left").select(
+    rows = both.join(field_names(fields), "foe_code", "left").select(
         "provider_code",
         "funding_cluster",
         padded_code("foe_code").alias("foe_code"),

@@ -115,7 +115,10 @@ def fact_funding(priced: DataFrame, clusters: DataFrame, keep_cluster_text: bool
     (tiny) cluster dimension.
     """
     # A repeated cluster text would multiply fact rows; fail instead.
-    rows = fact_rows(priced).join(assert_unique(clusters, ["funding_cluster"], "cluster dimension"), "funding_cluster", "left")
+    # It has a row per cluster of the rate card, so it is broadcast: a shuffle
+    # would send every fact row to one of a handful of keys.
+    keys = F.broadcast(assert_unique(clusters, ["funding_cluster"], "cluster dimension"))
+    rows = fact_rows(priced).join(keys, "funding_cluster", "left")
     cols = [
         "provider_code",
         F.col("foe_code").cast("int").alias("foe_code"),

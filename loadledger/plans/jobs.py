@@ -9,14 +9,14 @@ back; the others return a lazy DataFrame.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loadledger.operators import checks, cleaning, matching, pricing, profiling, reconcile, reports, star
 from loadledger.functions.text import strip_ws
 from loadledger.plans.pipeline import FundingPipeline
+from loadledger.schemas import ENROLMENT_LINES
 from loadledger.session import job_dir
 from loadledger.sources.tables import read_table
 from loadledger.sources.workbooks import read_workbooks
@@ -24,8 +24,9 @@ from loadledger.streaming.statement import upsert_statement
 
 
 def _write_parquet(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
-    path = job_dir(spark, job)
-    df.write.mode("overwrite").parquet(path)
+    """Write a job's result to a folder of this run and read it back; other runs keep theirs."""
+    path = job_dir(spark, job, fresh=True)
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -36,13 +37,18 @@ def ingest_enrolment_workbooks(spark: SparkSession, tables_dir: str) -> DataFram
     return _write_parquet(spark, raw, "raw_enrolment_lines")
 
 
-def land_workbooks(spark: SparkSession, workbook_dir: str, table_path: str, sheet: str = "Sheet1") -> DataFrame:
+def land_workbooks(
+    spark: SparkSession, workbook_dir: str, table_path: str, sheet: str = "Sheet1",
+    schema: T.StructType = ENROLMENT_LINES, header_map: dict[str, str] | None = None,
+) -> DataFrame:
     """Land every .xlsx workbook under ``workbook_dir`` as the raw enrolment table.
 
     The workbooks are decoded in parallel, one file per task slot, and typed
     by the declared schema; the landed table replaces the earlier one.
+    ``header_map`` gives the column name of each sheet header that differs from
+    it; with ``schema=RATE_CARD`` a rate card lands the same way.
     """
-    raw = read_workbooks(spark, workbook_dir, sheet)
+    raw = read_workbooks(spark, workbook_dir, sheet, schema, header_map)
     raw.write.mode("overwrite").parquet(table_path)
     return spark.read.parquet(table_path)
 
@@ -251,10 +257,9 @@ def conform_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- reconciliation -------------------------------------------------------------
 def current_funding_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest statement line per key, merged into the current statement table."""
+    """Latest statement line per key, written as a new current statement table."""
     statement = FundingPipeline(spark, tables_dir).raw_statement
-    key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
-    return upsert_statement(spark, statement, job_dir(spark, f"current_statement/{key}"))
+    return upsert_statement(spark, statement, job_dir(spark, "current_statement", fresh=True), replace=True)
 
 
 def reconcile_funding(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -237,7 +237,7 @@ def attribute_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shapley attributions of the boosted model's log-odds per validation line and used slot."""
     wb = ModelWorkbench(spark, tables_dir)
     lineage = wb.full_encoding.lineage(spark)
-    return wb.attributions.join(F.broadcast(lineage), "slot").select(
+    return wb.attributions.join(lineage, "slot").select(
         "line_ref", "slot", "source_column", "level", "attribution", "base_value"
     )
 

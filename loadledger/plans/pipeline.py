@@ -88,9 +88,14 @@ class FundingPipeline:
 
     @cached_property
     def rate_index(self) -> DataFrame:
-        """Clean rate rows with per-code facts, cached: the rate card is
-        reference data of fixed size that every job reads several times."""
-        return matching.rate_index(cleaning.clean_rate_card(self.raw_rates)).cache()
+        """Clean rate rows with per-code facts, as a local table of this pipeline.
+
+        The rate card is reference data of fixed size (a few hundred rows) that
+        a job reads several times.  Each pipeline reads it anew, so a replaced
+        card is never mixed up with the one before.
+        """
+        rows = matching.rate_index(cleaning.clean_rate_card(self.raw_rates))
+        return self.spark.createDataFrame(rows.collect(), rows.schema)
 
     @cached_property
     def line_code_set(self) -> DataFrame:
@@ -149,8 +154,12 @@ class FundingPipeline:
 
     @cached_property
     def kept_lines(self) -> DataFrame:
-        """Complete lines whose code is not an orphan (the lines that reach the merge)."""
-        return self.complete_lines.join(self.orphan_codes, "foe_code", "left_anti")
+        """Complete lines whose code has a rate (the lines that reach the merge).
+
+        The rated codes are a broadcast of fixed size; orphan codes would be
+        derived from the lines, and joining them shuffles all lines by code.
+        """
+        return self.complete_lines.join(F.broadcast(self.rate_code_set), "foe_code", "left_semi")
 
     @cached_property
     def dim_course(self) -> DataFrame:

@@ -104,6 +104,8 @@ def _decode(sheet: str, columns: list[str], header_map: dict[str, str]):
                 header = [header_map.get(h, h) if h is not None else None for h in rows[0]]
                 where = {name: i for i, name in enumerate(header) if name is not None}
                 name = posixpath.basename(path)
+                if absent := set(columns) - set(where):
+                    raise ValueError(f"{name} lacks the columns {sorted(absent)}")
                 for row in rows[1:]:
                     record = {c: (row[where[c]] if c in where and where[c] < len(row) else None) for c in columns}
                     record["source_file"] = name
@@ -121,7 +123,9 @@ def _typed(col: str, data_type: T.DataType) -> F.Column:
         return text
     if isinstance(data_type, (T.LongType, T.IntegerType)):
         # Integers may be written as numbers with a fractional zero ("12.0").
-        return text.cast("decimal(38,10)").cast(data_type)
+        number = text.cast("decimal(38,10)")
+        broken = F.raise_error(F.concat(F.lit(f"{col} holds a fraction: "), text)).cast(data_type)
+        return F.when(number != F.floor(number), broken).otherwise(number.cast(data_type))
     return text.cast(data_type)
 
 
@@ -135,7 +139,8 @@ def read_workbooks(
     """Rows of ``sheet`` of every .xlsx file under ``path``, typed by ``schema``.
 
     ``header_map`` renames sheet headers to schema column names (exact,
-    case-sensitive); unknown headers are ignored and absent columns are null.
+    case-sensitive); unknown headers are ignored.  A sheet without one of the
+    columns fails the read, and so does a fraction in an integer column.
     """
     header_map = header_map or {}
     sheet_columns = [f.name for f in schema.fields if f.name not in ("source_file", "extracted_at")]

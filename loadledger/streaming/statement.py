@@ -16,11 +16,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from loadledger.operators.reconcile import RECON_KEY, keyed_statement_lines, latest_per_key
 from loadledger.schemas import FUNDING_STATEMENT
 from loadledger.session import shared_root
+from loadledger.sources.tables import read_written
 
 STATEMENT_BUCKETS = 32
 CURRENT_COLUMNS = [*RECON_KEY, "statement_id", "statement_amount", "issued_at"]
@@ -36,11 +36,7 @@ def _bucket(buckets: int) -> F.Column:
 
 def _exists(spark: SparkSession, path: str) -> bool:
     """True when a Parquet table has been written at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
+    return read_written(spark, path) is not None
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
@@ -81,13 +77,19 @@ def upsert_statement(
     return read_current(spark, table_path)
 
 
-def stream_statement_lines(spark: SparkSession, source_path: str, max_files: int = 1) -> DataFrame:
-    """Statement lines as a stream from a folder (or glob) of Parquet files."""
-    return spark.readStream.schema(FUNDING_STATEMENT).option("maxFilesPerTrigger", max_files).parquet(source_path)
+def stream_statement_lines(spark: SparkSession, source_path: str, max_files: int | None = None) -> DataFrame:
+    """Statement lines as a stream from a folder (or glob) of Parquet files.
+
+    A micro-batch takes all files that have arrived, or ``max_files`` of them.
+    """
+    reader = spark.readStream.schema(FUNDING_STATEMENT)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(source_path)
 
 
 def run_statement_stream(
-    spark: SparkSession, source_path: str, table_path: str, checkpoint_path: str, max_files: int = 1
+    spark: SparkSession, source_path: str, table_path: str, checkpoint_path: str, max_files: int | None = None
 ) -> DataFrame:
     """Apply statement lines to the current table as they arrive, then return it.
 
