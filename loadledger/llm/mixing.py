@@ -142,7 +142,9 @@ def draw_mixture(docs: DataFrame, most: float = 3, weights: Sequence[float] = WE
             for region in batch["id"]:
                 yield from draw_region(int(region), regions, quotas, blocks, seed)
 
-    slots = spark.range(0, regions, 1, regions).mapInPandas(drawn, "shard long, slot long, source_no int, use int, block long")
+    # Written, because the planner would take slots drawn from a few region numbers for a few rows and broadcast them.
+    slots = written(spark.range(0, regions, 1, regions).mapInPandas(
+        drawn, "shard long, slot long, source_no int, use int, block long"), "mix-slots")
     return Mixture(rows.select("row_id", "id", "source_no", "size"), sources, pieces, slots)
 
 
