@@ -168,9 +168,14 @@ class ToxicityModel:
     weights: dict[tuple[int, int], float]
     scale: tuple[float, float]
 
+    def weight(self, term: int, how: int) -> float:
+        """A spelling that the labelled texts lack weighs half its term; a stem without matches there, its least ratio."""
+        unseen = {EXACT: 0.0, STEM: float(np.log(10)), MISSPELLED: 0.5 * self.weights.get((term, EXACT), 0.0)}
+        return self.weights.get((term, how), unseen[how])
+
     def margin(self, found: dict[tuple[int, int], float]) -> float:
         """Evidence adds up with less and less effect, so a long text isn't toxic by its length."""
-        total = sum(self.weights.get(key, 0.0) * strength for key, strength in found.items())
+        total = sum(self.weight(*key) * strength for key, strength in found.items())
         return float(np.sign(total) * np.log1p(abs(total)))
 
 
