@@ -179,7 +179,7 @@ recon_base AS (
     ON i.provider_code = s.provider_code AND i.funding_cluster = s.funding_cluster AND i.foe_code = s.foe_code
 ),
 reconciliation AS (
-  SELECT b.provider_code, b.funding_cluster, lpad(CAST(b.code AS VARCHAR), greatest(6, length(CAST(b.code AS VARCHAR))), '0') AS foe_code, d.foe_name,
+  SELECT b.provider_code, b.funding_cluster, lpad(CAST(b.code AS VARCHAR), CAST(greatest(6, length(CAST(b.code AS VARCHAR))) AS INTEGER), '0') AS foe_code, d.foe_name,
          b.eftsl, b.internal, b.external, CAST(b.internal - b.external AS DECIMAL(23,2)) AS delta,
          CASE WHEN b.external = 0 THEN 0.0
               ELSE CAST(b.internal - b.external AS DOUBLE) / CAST(b.external AS DOUBLE) * 100.0 END AS pct,
