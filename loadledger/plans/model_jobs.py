@@ -38,7 +38,11 @@ class ModelWorkbench:
 
     @cached_property
     def training_set(self) -> DataFrame:
-        return prepare.discrepancy_training_set(self.pipeline.priced, self.labels)
+        # Only reviewed lines are cleaned and priced.
+        raw = self.pipeline.raw_lines
+        reviewed = raw.join(self.labels.select("line_ref"), "line_ref", "left_semi").select(raw.columns)
+        priced = FundingPipeline(self.spark, self.pipeline.tables_dir, raw_lines=reviewed).priced
+        return prepare.discrepancy_training_set(priced, self.labels)
 
     @cached_property
     def split(self) -> DataFrame:
