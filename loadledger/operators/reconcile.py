@@ -227,3 +227,53 @@ def statement_coverage(fact: DataFrame, statement_now: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(calc_only, F.col("internal"))), F.lit(0)).cast("decimal(22,2)").alias("unstated_internal"),
         F.coalesce(F.sum(F.when(stated_only, F.col("external"))), F.lit(0)).cast("decimal(22,2)").alias("uncalculated_external"),
     )
+
+
+def statement_revisions(statement: DataFrame) -> DataFrame:
+    """Every statement line with its number among the revisions of its key and the change from the one before.
+
+    Revisions are read in issue order, ties by statement_id; the last one is
+    current.  The window streams over sorted rows, which spill to disk, so a
+    key with very many revisions needs no more memory than others.
+    """
+    order = Window.partitionBy(*RECON_KEY).orderBy("issued_at", "statement_id")
+    revisions = keyed_statement_lines(statement).select(
+        "*",
+        F.row_number().over(order).alias("revision"),
+        F.lag("statement_amount").over(order).alias("previous_amount"),
+        F.lead("statement_id").over(order).isNull().alias("is_current"),
+    )
+    return revisions.select(
+        "statement_id",
+        *RECON_KEY,
+        "revision",
+        "issued_at",
+        "statement_amount",
+        "previous_amount",
+        (F.col("statement_amount") - F.col("previous_amount")).cast("decimal(15,2)").alias("change"),
+        "is_current",
+    )
+
+
+def explained_gaps(recon: DataFrame, repeated_fact: DataFrame, variable_lines: DataFrame) -> DataFrame:
+    """Each gap of the reconciliation, less what two known causes account for.
+
+    ``repeated_fact`` holds the fact rows of lines that were counted again,
+    ``variable_lines`` the priced lines of variable codes, which the
+    reconciliation leaves out.  A key that only the latter have gets a row too.
+    """
+    zero = F.lit(0).cast("decimal(22,2)")
+    code = padded_code("foe_code").alias("foe_code")
+    gaps = recon.select(*RECON_KEY, "delta", zero.alias("repeated"), zero.alias("variable"))
+    repeated = internal_funding(repeated_fact).select(
+        "provider_code", "funding_cluster", code, zero.alias("delta"), F.col("internal").alias("repeated"), zero.alias("variable"))
+    amount = F.round("csp_commonwealth_contribution", 2).cast("decimal(22,2)")
+    variable = variable_lines.select(
+        "provider_code", "funding_cluster", code, zero.alias("delta"), zero.alias("repeated"), amount.alias("variable"))
+    sums = gaps.unionByName(repeated).unionByName(variable).groupBy(*RECON_KEY).agg(
+        F.coalesce(F.sum("delta"), zero).cast("decimal(23,2)").alias("delta"),
+        F.coalesce(F.sum("repeated"), zero).cast("decimal(22,2)").alias("repeated_amount"),
+        F.coalesce(F.sum("variable"), zero).cast("decimal(22,2)").alias("variable_amount"),
+    )
+    remaining = F.col("delta") - F.col("repeated_amount") + F.col("variable_amount")
+    return sums.withColumn("remaining_delta", remaining.cast("decimal(24,2)"))

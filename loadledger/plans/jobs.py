@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadledger.operators import checks, cleaning, matching, pricing, profiling, reconcile, reports, star
+from loadledger.operators import accounting, checks, cleaning, matching, pricing, profiling, reconcile, reports, star
 from loadledger.functions.text import strip_ws
 from loadledger.plans.pipeline import FundingPipeline
 from loadledger.schemas import ENROLMENT_LINES
@@ -312,6 +312,36 @@ def provider_statement_coverage(spark: SparkSession, tables_dir: str) -> DataFra
     return reconcile.statement_coverage(p.fact_with_cluster, p.statement_now)
 
 
+def statement_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every statement revision in issue order with its change in amount, to audit late revisions."""
+    return reconcile.statement_revisions(FundingPipeline(spark, tables_dir).raw_statement)
+
+
+def explain_funding_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each funding gap split into lines counted twice, unpriced variable codes and what neither explains."""
+    p = FundingPipeline(spark, tables_dir)
+    columns = p.clean_lines.columns
+    lines = p.clean_lines.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    again = accounting.expand_copies(lines.where("_n > 1").withColumn("_n", F.col("_n") - 1), "_n")
+    repeated = FundingPipeline(spark, tables_dir, clean_lines=again)
+    variable = matching.resolve_variable_rates(lines.select(columns), p.clean_rates)
+    return reconcile.explained_gaps(p.reconciliation(), repeated.fact_with_cluster, variable)
+
+
+# -- accounts of the workbooks ---------------------------------------------------
+def check_workbook_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each workbook against its own grand-total row, to find lines or loads that are missing."""
+    return accounting.workbook_totals(FundingPipeline(spark, tables_dir).raw_lines)
+
+
+def account_enrolment_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and load of each workbook by what became of them; rows that weren't priced are written for follow-up."""
+    p = FundingPipeline(spark, tables_dir)
+    outcomes = accounting.row_outcomes(p.raw_lines, p.rate_index)
+    _write_parquet(spark, accounting.expand_copies(outcomes.where("outcome <> 'priced'"), "n_rows"), "left_out_lines")
+    return accounting.load_by_outcome(outcomes)
+
+
 # -- overviews and profiles ---------------------------------------------------------
 def eftsl_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load by nation, degree level and fee type with every subtotal."""
