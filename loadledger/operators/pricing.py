@@ -28,6 +28,12 @@ def is_paid_place(nation: str = "funding_nation", ftype: str = "funding_type") -
     return (F.col(nation) == F.lit(PAID_NATION)) & (F.col(ftype) == F.lit(PAID_TYPE))
 
 
+def contribution(rate: str, load: str = "eftsl") -> Column:
+    """Rate x load of a paid place, exact; 0 for every other row."""
+    amount = (F.col(rate) * F.col(load)).cast(AMOUNT_TYPE)
+    return F.when(is_paid_place(), amount).otherwise(F.lit(0).cast(AMOUNT_TYPE))
+
+
 def add_contributions(
     merged: DataFrame, rate_cols: tuple[str, str] = CURRENT_RATES, load: str = "eftsl"
 ) -> DataFrame:
@@ -37,14 +43,8 @@ def add_contributions(
     rate is missing keeps a null amount until the fill.
     """
     student_rate, commonwealth_rate = rate_cols
-    zero = F.lit(0).cast(AMOUNT_TYPE)
-    paid = is_paid_place()
-    return merged.withColumn(
-        "csp_student_contribution",
-        F.when(paid, (F.col(student_rate) * F.col(load)).cast(AMOUNT_TYPE)).otherwise(zero),
-    ).withColumn(
-        "csp_commonwealth_contribution",
-        F.when(paid, (F.col(commonwealth_rate) * F.col(load)).cast(AMOUNT_TYPE)).otherwise(zero),
+    return merged.withColumn("csp_student_contribution", contribution(student_rate, load)).withColumn(
+        "csp_commonwealth_contribution", contribution(commonwealth_rate, load)
     )
 
 

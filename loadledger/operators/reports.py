@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.functions.codes import broad_code, narrow_code
-from loadledger.functions.money import overload_flag, stored_money
-from loadledger.operators.pricing import PAID_TYPE
+from loadledger.functions.money import overload_flag, stored_load, stored_money
+from loadledger.operators.pricing import GRANDFATHERED_RATES, PAID_TYPE, contribution
+from loadledger.operators.star import fact_rows
 
 
 def eftsl_overview(priced: DataFrame) -> DataFrame:
@@ -88,27 +89,18 @@ def overload_report(lines: DataFrame) -> DataFrame:
     )
 
 
-def price_grandfathered(current: DataFrame, grandfathered: DataFrame) -> DataFrame:
+def price_grandfathered(priced: DataFrame) -> DataFrame:
     """Per (provider, field): current and grandfathered Commonwealth amounts.
 
-    Both inputs are fact rows (stored, rounded amounts) priced at the two
-    rate pairs; rows are in the same fact, so they are summed side by side
-    by one aggregate of a union rather than by a join.
+    ``priced`` holds filled rows priced at the current rates.  They carry both
+    rates, so each row is priced a second time in place, and one aggregate
+    sums the stored amounts side by side.
     """
-    cur = current.select(
-        "provider_code", "foe_code", "eftsl", F.col("csp_commonwealth_contribution").alias("_cur"), F.lit(None).cast("decimal(12,2)").alias("_gf")
-    )
-    gf = grandfathered.select(
-        "provider_code",
-        "foe_code",
-        F.lit(None).cast("decimal(10,4)").alias("eftsl"),
-        F.lit(None).cast("decimal(12,2)").alias("_cur"),
-        F.col("csp_commonwealth_contribution").alias("_gf"),
-    )
-    per = cur.unionByName(gf).groupBy("provider_code", "foe_code").agg(
-        F.coalesce(F.sum("eftsl"), F.lit(0)).cast("decimal(20,4)").alias("eftsl"),
-        F.coalesce(F.sum("_cur"), F.lit(0)).cast("decimal(22,2)").alias("current_commonwealth"),
-        F.coalesce(F.sum("_gf"), F.lit(0)).cast("decimal(22,2)").alias("grandfathered_commonwealth"),
+    old = contribution(GRANDFATHERED_RATES[1])
+    per = fact_rows(priced).groupBy("provider_code", F.col("foe_code").cast("int").alias("foe_code")).agg(
+        F.sum(stored_load("eftsl")).cast("decimal(20,4)").alias("eftsl"),
+        F.sum(stored_money("csp_commonwealth_contribution")).cast("decimal(22,2)").alias("current_commonwealth"),
+        F.sum(stored_money(old)).cast("decimal(22,2)").alias("grandfathered_commonwealth"),
     )
     return per.withColumn(
         "difference", (F.col("current_commonwealth") - F.col("grandfathered_commonwealth")).cast("decimal(23,2)")

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadledger.operators import accounting, checks, cleaning, matching, pricing, profiling, reconcile, reports, star
+from loadledger.operators import accounting, checks, cleaning, matching, pricing, profiling, reconcile, reports
 from loadledger.functions.text import strip_ws
 from loadledger.plans.pipeline import FundingPipeline
 from loadledger.schemas import ENROLMENT_LINES
 from loadledger.session import job_dir
-from loadledger.sources.tables import read_table
+from loadledger.sources.tables import read_table, require_declared_columns
 from loadledger.sources.workbooks import read_workbooks
 from loadledger.streaming.statement import upsert_statement
 
@@ -33,7 +33,8 @@ def _write_parquet(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
 # -- landing and cleaning ----------------------------------------------------
 def ingest_enrolment_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the raw enrolment lines with their declared schema, replacing earlier loads."""
-    raw = read_table(spark, tables_dir, "enrolment_lines", declared=True)
+    require_declared_columns(spark, tables_dir, "enrolment_lines")
+    raw = read_table(spark, tables_dir, "enrolment_lines")
     return _write_parquet(spark, raw, "raw_enrolment_lines")
 
 
@@ -208,9 +209,7 @@ def missing_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_grandfathered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Commonwealth funding at current and grandfathered rates per provider and field."""
-    current = FundingPipeline(spark, tables_dir)
-    old = FundingPipeline(spark, tables_dir, rate_cols=pricing.GRANDFATHERED_RATES)
-    return reports.price_grandfathered(current.fact, star.fact_funding(old.priced, current.dim_cluster))
+    return reports.price_grandfathered(FundingPipeline(spark, tables_dir).priced)
 
 
 # -- star schema and checks ----------------------------------------------------

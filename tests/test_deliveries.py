@@ -40,6 +40,18 @@ def test_two_deliveries_keep_their_results(spark, scratch):
     assert [df.first()["commonwealth_contrib"] for df in (first, second)] == [100, 200]
 
 
+def test_ingest_keeps_the_rows_and_refuses_a_missing_column(spark, scratch):
+    from decimal import Decimal
+
+    folder = _delivery(spark, f"{scratch}/whole", 3, Decimal(100))
+    raw = spark.read.parquet(f"{folder}/enrolment_lines.parquet")
+    landed = jobs.ingest_enrolment_workbooks(spark, folder)
+    assert landed.columns == ENROLMENT_LINES.names and normalise(landed.collect()) == normalise(raw.collect())
+    raw.drop("eftsl").write.parquet(f"{scratch}/part/enrolment_lines.parquet")
+    with pytest.raises(ValueError, match="eftsl"):
+        jobs.ingest_enrolment_workbooks(spark, f"{scratch}/part")
+
+
 def test_replaced_rate_card_is_read_again(spark, scratch):
     from decimal import Decimal
 

@@ -124,6 +124,17 @@ def test_checks_report_keys_nulls_foreign_keys_and_types(spark):
     assert types == [("dim_cluster", "funding_cluster", "length"), ("fact_funding", "eftsl", "range")]
 
 
+def test_a_row_reports_each_of_its_type_violations(spark):
+    row = ("P", 2**31, 1, -(2**31), Decimal("999999.99995"), Decimal("1"), None)
+    fact = spark.createDataFrame(
+        [row, row],
+        "provider_code string, foe_code bigint, cluster_code bigint, course_id bigint, eftsl decimal(20,10), "
+        "csp_student_contribution decimal(20,10), csp_commonwealth_contribution decimal(20,10)",
+    )
+    found = {(r.column_name, r.n_rows): r.value for r in checks.conform_types({"fact_funding": fact}).collect()}
+    assert found == {("foe_code", 2): "2147483648", ("eftsl", 2): "1000000.0000"}
+
+
 def test_variable_codes_priced_by_attributes(spark):
     rows = [
         line(line_ref=1, foe_code=2.0, e312_code="27"),

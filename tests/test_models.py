@@ -111,6 +111,18 @@ def test_logistic_learns_planted_signal(spark):
     assert metrics.roc_auc(scored).first().roc_auc > 0.9
 
 
+@pytest.mark.parametrize("make", [lambda: models.forest(trees=8, depth=5), lambda: models.boosted(rounds=4)], ids=["forest", "boosted"])
+def test_trees_learn_what_no_single_column_shows(spark, make):
+    # The label is 1 where exactly one of two columns is positive, so a linear model can't find it.
+    rng = np.random.default_rng(8)
+    rows = [(i, int((x > 0) != (y > 0)), float(x), float(y), 1.0) for i, (x, y) in enumerate(rng.normal(size=(800, 2)))]
+    df = spark.createDataFrame(rows, "line_ref long, label int, x double, y double, weight double")
+    data = models.fit_encoding(df, [], ["x", "y"]).transform(df)
+    model = make().fit(data.where("line_ref < 600"))
+    scored = models.score(model, data.where("line_ref >= 600"))
+    assert scored.count() == 200 and metrics.roc_auc(scored).first().roc_auc > 0.85
+
+
 def _brute_shapley(nodes_by_tree, weights, x, m):
     def value(nodes, s):
         def rec(nid):
@@ -214,3 +226,13 @@ def test_attributions_from_source_columns_match_encoded_vectors(spark, small_tab
     for r in by_columns:
         totals[r.line_ref] = totals.get(r.line_ref, r.base_value) + r.attribution
     assert all(abs(totals[k] - margins[k]) < 1e-9 for k in totals)
+
+
+def test_review_queue_ranks_unreviewed_lines(spark, small_tables):
+    from loadledger.plans.model_jobs import ModelWorkbench, review_queue
+
+    rows = review_queue(spark, small_tables, size=20).orderBy("rank").collect()
+    reviewed = {r.line_ref for r in ModelWorkbench(spark, small_tables).labels.select("line_ref").collect()}
+    assert [r["rank"] for r in rows] == list(range(1, 21))
+    assert [(-r.probability, r.line_ref) for r in rows] == sorted((-r.probability, r.line_ref) for r in rows)
+    assert not reviewed & {r.line_ref for r in rows}
