@@ -73,7 +73,7 @@ def _sketches(bands: int, rows: int, width: int):
             for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
                 digests, keys, sets = [], [], []
                 for text in part.column("text"):
-                    cell = cells(words(text.as_py() or ""), width)
+                    cell = cells(words((text.as_py() or "").lower()), width)
                     if not len(cell):
                         digests.append(None), keys.append(None), sets.append(None)
                         continue
@@ -173,7 +173,7 @@ def near_duplicates(
     probability of 0.9995 at the default 32 bands of 7 rows, closer pairs with
     more; every link is confirmed on the whole texts.
 
-    Words are what white space separates, compared as they are written.
+    Words are what white space separates, compared in lower case.
     Texts with equal cells are one candidate.  In each bucket of a band all
     members are compared with its most shared member.  Only members that end
     up outside that one's component are then compared with the rest of the

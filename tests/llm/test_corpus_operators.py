@@ -58,6 +58,14 @@ def test_near_duplicates_equal_brute_force(docs, texts):
     assert kept.columns == docs.columns and kept.count() == len(set(group)) + 1
 
 
+def test_near_duplicates_ignore_case(spark):
+    # Made-up texts: a copy in capitals, one with capitals at the start of words, and another text.
+    rng = random.Random(7)
+    text, other = _words(rng, 60), _words(rng, 60)
+    rows = spark.createDataFrame([(1, text), (2, text.upper()), (3, text.title() + " zzzz"), (4, other)], "doc_id long, text string")
+    assert {r.id: r.class_id for r in near_dedup.near_duplicates(rows).collect()} == {1: 1, 2: 1, 3: 1, 4: 4}
+
+
 def test_repeated_lines_go_and_first_copies_stay(docs, texts):
     got = line_dedup.drop_repeated_lines(docs)
     rows = {r.doc_id: r for r in got.collect()}
