@@ -22,6 +22,10 @@ from loadledger.llm.hashing import mix
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 BLOCK_WORDS = 64
+#: Blocks for mixes of documents, so long that most documents lie inside one and are taken or left whole.
+DOCUMENT_BLOCK_WORDS = 2048
+#: Blocks are longer than ``BLOCK_WORDS`` only as far as the corpus has this many, so that small ones meet their targets too.
+LEAST_BLOCKS = 1000
 SHARD_SLOTS = 4096
 #: Slots that one task draws; within them the shards' draws add up to the sources' shares exactly.
 REGION_SLOTS = 1 << 18
@@ -112,9 +116,12 @@ def draw_mixture(docs: DataFrame, most: float = 3, weights: Sequence[float] = WE
     totals = sizes.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
     totals.sort(key=lambda row: (row["source"] is None, row["source"] or ""))
     share = targets([row["size"] for row in totals], [weights[i % len(weights)] for i in range(len(totals))], most)
+    block_words = max(min(block_words, BLOCK_WORDS), min(block_words, sum(row["size"] for row in totals) // LEAST_BLOCKS))
     blocks = np.array([-(-row["size"] // block_words) for row in totals], np.int64)
     quotas = np.array([round(t * b / row["size"]) if b else 0 for t, b, row in zip(share, blocks, totals, strict=True)], np.int64)
     quotas = np.minimum(quotas, int(most) * blocks)
+    if block_words > BLOCK_WORDS:  # a small source may be less than half a long block, and stays in the mix
+        quotas = np.maximum(quotas, (blocks > 0) & (np.array(share) > 0))
     sources = spark.createDataFrame(
         [(i, row["source"], row["size"], t) for i, (row, t) in enumerate(zip(totals, share, strict=True))],
         "source_no int, source string, source_size long, target double")
@@ -196,18 +203,20 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(texts, pa.string())], names=["doc", "text"])
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text", **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
+                    block_words: int = DOCUMENT_BLOCK_WORDS, **options) -> DataFrame:
     """``docs`` as the mix takes them: the same columns, a row for each use of a document.
 
     A use holds the words that the mix takes from the document in one pass
-    over its source, which is the whole text except in the last pass.
+    over its source, which is the whole text except in the last pass.  There
+    a document that crosses the edge of a block may lose the words on one side.
     Documents that the mix doesn't take are left out, as are those without
     words.
     """
     kept = numbered(docs.select(F.struct(*docs.columns).alias("doc")), "mix-documents")
     source = kept.select("row_id", F.col("doc")[id_col].cast("long").alias("id"), F.col("doc")[source_col].alias("source"),
                          F.col("doc")[text_col].alias("text"))
-    mixture = draw_mixture(source, **options)
+    mixture = draw_mixture(source, block_words=block_words, **options)
     parts = mixture.pieces.join(mixture.slots.select("source_no", "block", "use"), ["source_no", "block"]).groupBy(
         "row_id", "use").agg(F.collect_list(F.struct("start", "length")).alias("parts"))
     rows = kept.join(parts.join(mixture.rows.select("row_id", "size"), "row_id"), "row_id")

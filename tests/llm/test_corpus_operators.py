@@ -157,6 +157,15 @@ def test_mixture_meets_its_targets(docs, texts):
     assert sorted(map(tuple, rows), key=str) == sorted(map(tuple, mixing.words_taken(docs, block_words=8).collect()), key=str)
 
 
+def test_mixed_documents_stay_whole(spark):
+    # Made-up documents of 40 words; the third source is smaller than half a block.
+    rows = [(i, "c" if i == 0 else "ab"[i % 2], " ".join(f"w{i}x{j}" for j in range(40))) for i in range(15_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    mixed = mixing.mixed_documents(docs).select("source", F.size(F.split("text", r"\s+")).alias("size")).collect()
+    assert sum(r["size"] == 40 for r in mixed) > 0.9 * len(mixed)
+    assert {r.source for r in mixed} == {"a", "b", "c"}
+
+
 def test_permutation_visits_every_block_once():
     for n in (1, 2, 7, 1000):
         assert sorted(mixing.permuted(np.arange(n), n, 3)) == list(range(n))
