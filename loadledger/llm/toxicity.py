@@ -179,36 +179,39 @@ class ToxicityModel:
         return float(np.sign(total) * np.log1p(abs(total)))
 
 
-def _learn_terms(sample: DataFrame, max_terms: int, min_texts: int, min_share: float) -> list[str]:
-    """Words and stems that mark texts with label 1: frequent enough there, and ten times as frequent as in others."""
+def _learn_terms(sample: DataFrame, max_terms: int, min_texts: int) -> list[str]:
+    """Words and stems that mark texts with label 1: in enough distinct ones, and ten times as frequent as in others.
+
+    Texts with the same set of words count once.
+    """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}"), F.lit(0)))
+    sample = sample.select("label", F.array_sort(words).alias("words")).distinct()
     stems = [F.transform(F.filter(F.col("words"), lambda w, n=n: F.length(w) > n), lambda w, n=n: F.concat(F.left(w, F.lit(n)), F.lit("*"))) for n in STEMS]
-    words = sample.select("label", words.alias("words")).select(
+    words = sample.select(
         "label", F.explode(F.concat("words", *[F.array_distinct(s) for s in stems])).alias("word"))
     sizes = {row["label"]: row["count"] for row in sample.groupBy("label").count().collect()}
     if len(sizes) < 2:
         return []
     shares = [(F.sum((F.col("label") == label).cast("long")) + 0.5) / (sizes[label] + 1) for label in (0, 1)]
     counted = words.groupBy("word").agg(F.sum("label").alias("texts"), F.log(shares[1] / shares[0]).alias("ratio"))
-    best = counted.where((F.col("texts") >= max(min_texts, min_share * sizes[1])) & (F.col("ratio") >= float(np.log(10))))
+    best = counted.where((F.col("texts") >= min_texts) & (F.col("ratio") >= float(np.log(10))))
     return [row["word"] for row in best.orderBy(F.desc(F.col("ratio") * F.log("texts")), "word").limit(max_terms).collect()]
 
 
 def fit_toxicity(labelled: DataFrame, max_rows: int = MAX_ROWS, max_terms: int = MAX_TERMS,
-                 min_texts: int = 3, min_share: float = 0.01) -> ToxicityModel:
+                 min_texts: int = 3) -> ToxicityModel:
     """Learn lexicon and weights from ``labelled`` (text, label 0 or 1).
 
     At most about ``max_rows`` rows, chosen by a hash of their texts, and
-    ``max_terms`` terms are used.  A term must occur in ``min_texts`` texts with
-    label 1 and in ``min_share`` of them, which leaves out words that copies of
-    one text brought in.  Half of the rows give the terms and the other
-    half their weights, so terms that were there by chance weigh nothing.  Rows
-    with a null label are left out.
+    ``max_terms`` terms are used.  A term must occur in ``min_texts`` distinct
+    texts with label 1, so copies of one text bring in no words.  Half of
+    the rows give the terms and the other half their weights, so terms that
+    were there by chance weigh nothing.  Rows with a null label are left out.
     """
     sample = bounded_sample(labelled.where("label is not null").select(
         F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int").alias("label")), max_rows)
     half = F.pmod(F.xxhash64("text"), F.lit(2))
-    terms = _learn_terms(sample.where(half == 0), max_terms, min_texts, min_share)
+    terms = _learn_terms(sample.where(half == 0), max_terms, min_texts)
 
     def matched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         automaton = Automaton(terms)

@@ -208,6 +208,17 @@ def test_classifiers_learn_a_planted_signal(spark):
     assert slur > clean and null < 0.5 and quoted < plain and plain >= 0.5
 
 
+def test_rare_terms_are_learned_and_copied_texts_count_once(spark):
+    # Made-up texts: 150 invented insults in 8 toxic texts each, and three toxic texts with 40 copies each.
+    rng = random.Random(4)
+    insults = ["".join(rng.choice("mnopqrst") for _ in range(8)) for _ in range(150)]
+    rows = [(f"{_words(rng, 10)} {insult}", 1) for insult in insults for _ in range(8)] + [(_words(rng, 10), 0) for _ in range(2400)]
+    rows += [(f"{word} {_words(rng, 5)}", 1) for word in ("zubbledorf", "vixxlewump", "yakkenfizz")] * 40
+    terms = set(toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, label int")).terms)
+    assert len(terms & set(insults)) > 100
+    assert not terms & {"zubbledorf", "vixxlewump", "yakkenfizz"}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
