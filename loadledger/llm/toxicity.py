@@ -26,6 +26,8 @@ from loadledger.llm.labelled import bounded_sample, fit_scale, probability
 MAX_ROWS = 20_000
 MAX_TERMS = 5_000
 WORD = re.compile(r"[^\W\d_]+")
+#: Words joined by single digits or signs, as in "id1ot" or "and/or".
+JOINED = re.compile(r"[^\W\d_]+(?:(?:[^\w\s]|[\d_])[^\W\d_]+)*")
 #: Words on each side of a match that count as its context.
 WINDOW = 5
 QUOTES = frozenset("\"'“”„«»‘’`")
@@ -145,18 +147,35 @@ def context(text: str, start: int, end: int) -> int:
 CONTEXT_WEIGHTS = (0.3, 1.0, 1.5)
 
 
+def matches(joined: str, automaton: Automaton) -> list[tuple[tuple[int, int], int, int]]:
+    """The matches in words joined by signs, with start and end.
+
+    Two neighbours that match nothing are also tried as one word with the
+    digit or sign between them, which may stand for a letter of a term.
+    """
+    spans = [(0, len(joined))] if joined.isalpha() else [word.span() for word in WORD.finditer(joined)]
+    single = [automaton.match(joined[start:end]) for start, end in spans]
+    found = [(match, *span) for match, span in zip(single, spans, strict=True) if match]
+    for i in range(1, len(spans)):
+        if not single[i - 1] and not single[i]:
+            start, end = spans[i - 1][0], spans[i][1]
+            if match := automaton.match(joined[start:end]):
+                found.append((match, start, end))
+    return found
+
+
 def evidence(text: str, automaton: Automaton) -> dict[tuple[int, int], float]:
     """The weight of the strongest context of each match (term, how) in a text."""
     hits = {}
-    for word in set(WORD.findall(lowered := text.lower())):
-        if match := automaton.match(word):
-            hits[word] = match
+    for joined in set(JOINED.findall(lowered := text.lower())):
+        if matched := matches(joined, automaton):
+            hits[joined] = matched
     found: dict[tuple[int, int], float] = defaultdict(float)
     if hits:
-        for place in WORD.finditer(lowered):
-            if match := hits.get(place[0]):
+        for place in JOINED.finditer(lowered):
+            for match, start, end in hits.get(place[0], ()):
                 key = match[1], match[0]
-                found[key] = max(found[key], CONTEXT_WEIGHTS[context(lowered, *place.span())])
+                found[key] = max(found[key], CONTEXT_WEIGHTS[context(lowered, place.start() + start, place.start() + end)])
     return found
 
 

@@ -208,6 +208,16 @@ def test_classifiers_learn_a_planted_signal(spark):
     assert slur > clean and null < 0.5 and quoted < plain and plain >= 0.5
 
 
+def test_signs_inside_a_word_are_misspellings():
+    # Made-up spellings of an invented insult.
+    automaton = toxicity.Automaton(["grumblewit"])
+    for text in ("a gr0mblewit", "a grumb-lewit", "you,grumbl3wit,there", "GRUMBLEW!T"):
+        assert list(toxicity.evidence(text, automaton)) == [(0, toxicity.MISSPELLED)], text
+    for text in ("you/grumblewit", "grumblewit's", "well-grumblewit-like"):
+        assert list(toxicity.evidence(text, automaton)) == [(0, toxicity.EXACT)], text
+    assert not toxicity.evidence("grumb lewit, gr00mblewit, gr4mbl3wit", automaton)
+
+
 def test_rare_terms_are_learned_and_copied_texts_count_once(spark):
     # Made-up texts: 150 invented insults in 8 toxic texts each, and three toxic texts with 40 copies each.
     rng = random.Random(4)
