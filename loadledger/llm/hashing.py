@@ -43,8 +43,8 @@ class Words:
         self.classes = classes
         self.up = self.down = np.empty(0, np.uint64)
 
-    def __call__(self, text: str) -> np.ndarray:
-        raw = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
+    def __call__(self, text: str | bytes) -> np.ndarray:
+        raw = np.frombuffer(text if isinstance(text, bytes) else text.encode("utf-8", "replace"), np.uint8)
         if len(raw) >= len(self.up):
             self.up, self.down = _powers(BASE, 2 * len(raw) + 1), _powers(BASE_INVERSE, 2 * len(raw) + 1)
         kinds = np.concatenate([[0], self.classes[raw], [0]])
