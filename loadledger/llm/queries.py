@@ -10,6 +10,7 @@ from loadledger.llm.line_dedup import drop_repeated_lines
 from loadledger.llm.mixing import words_taken
 from loadledger.llm.near_dedup import near_duplicates
 from loadledger.llm.packing import pack_documents
+from loadledger.llm.passage_dedup import drop_repeated_passages
 from loadledger.llm.quality import QualityModel, fit_quality, quality_score
 from loadledger.llm.topk_search import quantised, top_k
 from loadledger.llm.toxicity import fit_toxicity, toxicity_score
@@ -95,3 +96,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near copies that each document belongs to."""
     return near_duplicates(table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def documents_without_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the passages of 35 words that occur more than once: word counts and a digest of what is kept."""
+    kept = drop_repeated_passages(table(spark, tables_dir, "documents"))
+    return kept.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
