@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import DoubleType
 
+from loadledger.llm.common import written
 from loadledger.llm.hashing import BY_KIND, Words, mix
 from loadledger.llm.labelled import bounded_sample, fit_scale, probability
 
@@ -56,21 +57,24 @@ def log_count_ratios(rows: list[np.ndarray], labels: np.ndarray, smoothing: floa
 
 
 def fit_hinge(rows: list[np.ndarray], labels: np.ndarray, ratios: np.ndarray, cost: float = 1.0, passes: int = 10, seed: int = 0) -> np.ndarray:
-    """Feature weights that minimise |w|^2 / 2 + cost * hinge loss, by dual coordinate descent.
+    """Weights of the indicators that minimise |w|^2 / 2 + cost * hinge loss, by dual coordinate descent.
 
+    The model's own weights w belong to indicators scaled by their ratio; what
+    is kept and returned is w times ratio, so no scaled row is ever stored.
     The rarer class costs more, in proportion, so that both weigh the same.
     """
     sign = np.where(labels > 0, 1.0, -1.0)
     bound = cost * len(labels) / (2 * np.where(labels > 0, max(1, (labels > 0).sum()), max(1, (labels <= 0).sum())))
-    values = [ratios[f] / np.sqrt(max(1, len(f))) for f in rows]
-    squares = np.array([max(v @ v, 1e-12) for v in values])
+    power, length = ratios**2, np.array([max(1, len(f)) for f in rows])
+    squares = np.maximum([power[f].sum() for f in rows] / length, 1e-12)
+    length = np.sqrt(length)
     weights, dual, rng = np.zeros(FEATURES), np.zeros(len(rows)), np.random.default_rng(seed)
     for _ in range(passes):
         for i in rng.permutation(len(rows)):
-            gradient = sign[i] * (weights[rows[i]] @ values[i]) - 1
+            gradient = sign[i] * weights[rows[i]].sum() / length[i] - 1
             new = min(max(dual[i] - gradient / squares[i], 0.0), bound[i])
             if new != dual[i]:
-                weights[rows[i]] += (new - dual[i]) * sign[i] * values[i]
+                weights[rows[i]] += (new - dual[i]) * sign[i] / length[i] * power[rows[i]]
                 dual[i] = new
     return weights
 
@@ -90,17 +94,19 @@ def fit_quality(labelled: DataFrame, max_rows: int = MAX_ROWS) -> QualityModel:
     a scale fitted to rows that the model had not seen, fold by fold.
     """
     sample = bounded_sample(labelled.where("label is not null").select("text", F.col("label").cast("int").alias("label")), max_rows)
-    found = sample.mapInArrow(_features, "features binary, label int").toPandas()
-    found = found.sort_values(["features", "label"])
-    rows = [np.frombuffer(f, np.uint32) for f in found["features"]]
-    labels = found["label"].to_numpy(int)
+    found = written(sample.mapInArrow(_features, "features binary, label int"), "quality-features")
+    # The driver fetches one partition at a time, so that it never holds the features twice.
+    rows, labels = [], []
+    for row in found.orderBy("features", "label").toLocalIterator():
+        rows.append(np.frombuffer(bytes(row.features), np.uint32)), labels.append(row.label)
+    labels = np.array(labels, int)
     if len(set(labels)) < 2:
         return QualityModel(np.zeros(FEATURES, np.float32), fit_scale(np.zeros(len(labels)), labels))
 
     def fitted(use: np.ndarray) -> QualityModel:
         chosen = [rows[i] for i in np.flatnonzero(use)]
         ratios = log_count_ratios(chosen, labels[use])
-        return QualityModel((fit_hinge(chosen, labels[use], ratios) * ratios).astype(np.float32), (1.0, 0.0))
+        return QualityModel(fit_hinge(chosen, labels[use], ratios).astype(np.float32), (1.0, 0.0))
 
     fold, margins = np.arange(len(rows)) % FOLDS, np.zeros(len(rows))
     for k in range(FOLDS):

@@ -248,3 +248,38 @@ def test_pipeline_stages_pass_documents_on(spark, docs, small_tables):
         docs_in, docs = docs, stage(spark, docs, small_tables)
         assert docs.columns == (["doc_id", "ids"] if name == "encode" else docs_in.columns)
     assert docs.count() > 10
+
+
+def test_texts_of_good_quality_stay_and_others_go(spark, data_dir):
+    tables = f"{data_dir}/sf0.01"
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    kept = corpus_pipeline.keep_good_texts(spark, docs, tables)
+    assert kept.columns == docs.columns
+    labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{tables}/labels.parquet").collect() if r.quality is not None}
+    ids = {r.doc_id for r in kept.select("doc_id").collect()}
+    share = [sum(i in ids for i, q in labels.items() if q == good) / max(1, sum(q == good for q in labels.values())) for good in (0, 1)]
+    assert share[0] < 0.2
+    assert share[1] > 0.95
+
+
+def test_hinge_weights_reach_the_optimum():
+    """No small change of the scaled model's weights lowers the objective."""
+    rng = np.random.default_rng(3)
+    rows = [np.unique(rng.integers(0, 40, 12)).astype(np.uint32) for _ in range(80)]
+    labels = np.array([int(f[0] < 2) for f in rows])
+    ratios = quality.log_count_ratios(rows, labels)
+    counts = [sum((3 in f) for f, label in zip(rows, labels, strict=True) if label == good) + 1.0 for good in (0, 1)]
+    totals = [sum(len(f) for f, label in zip(rows, labels, strict=True) if label == good) + quality.FEATURES for good in (0, 1)]
+    assert np.isclose(ratios[3], np.log(counts[1] / totals[1]) - np.log(counts[0] / totals[0]))
+    x = np.zeros((len(rows), 40))
+    for i, f in enumerate(rows):
+        x[i, f] = ratios[f] / np.sqrt(len(f))
+    sign, share = np.where(labels > 0, 1, -1), np.where(labels > 0, labels.mean(), 1 - labels.mean())
+
+    def objective(w: np.ndarray) -> float:
+        return w @ w / 2 + (np.maximum(0, 1 - sign * (x @ w)) / (2 * share)).sum()
+
+    w = quality.fit_hinge(rows, labels, ratios, passes=2000)[:40] / np.where(ratios[:40] == 0, 1, ratios[:40])
+    best = objective(w)
+    assert all(objective(w + step) > best - 1e-4 for step in rng.normal(0, 0.05, (500, 40)))
+    assert best < objective(np.zeros(40))
