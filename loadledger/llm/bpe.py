@@ -20,6 +20,8 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 #: A match of the pattern never goes on from a sign to white space after it.
 SAFE_CUT = re.compile(r"(?<=\S)(?=[ \n])")
 PIECE = 1 << 16
+#: A long run of the pattern's white space.  Its own matcher fails on a million of them.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % PIECE)
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -47,9 +49,23 @@ def pieces(text: str, size: int = PIECE) -> Iterator[str]:
     yield text[start:]
 
 
+def encoded_pieces(text: str, coder: tiktoken.Encoding) -> Iterator[list[int]]:
+    """Token ids of a whole text, piece by piece; strings of special tokens are ordinary text.
+
+    The pattern takes a run of white space as one match, but leaves the last
+    character to what follows.  Long runs are cut out by that rule.
+    """
+    start = 0
+    for run in LONG_SPACE.finditer(text) if len(text) > PIECE else ():
+        yield from map(coder.encode_ordinary, pieces(text[start : run.start()]))
+        start = run.end() - (run.end() < len(text))
+        yield coder._encode_single_piece(text[run.start() : start])
+    yield from map(coder.encode_ordinary, pieces(text[start:]))
+
+
 def encode(text: str, coder: tiktoken.Encoding) -> np.ndarray:
-    """Token ids of a whole text; strings of special tokens are ordinary text."""
-    return np.concatenate([np.array(coder.encode_ordinary(piece), np.uint32) for piece in pieces(text)])
+    """Token ids of a whole text as one array."""
+    return np.concatenate([np.array(ids, np.uint32) for ids in encoded_pieces(text, coder)])
 
 
 def _digests(ranks: bytes):
@@ -58,7 +74,7 @@ def _digests(ranks: bytes):
         for batch in batches:
             rows = []
             for text in batch.column("text"):
-                ids = [i for piece in pieces(text.as_py() or "") for i in coder.encode_ordinary(piece)]
+                ids = [i for piece in encoded_pieces(text.as_py() or "", coder) for i in piece]
                 rows.append((len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(),
                              hashlib.sha256(coder.decode_bytes(ids)).hexdigest()))
             counts, coded, decoded = zip(*rows, strict=True) if rows else ((), (), ())
