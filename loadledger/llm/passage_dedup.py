@@ -30,7 +30,7 @@ WINDOW = 35
 #: Words of a phrase, and bits of a word's letter.
 PHRASE, LETTER = 10, 6
 #: Text bytes of a shard of documents; one task holds a shard.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 4 << 20
 
 
 class Text:
