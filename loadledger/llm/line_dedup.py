@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from loadledger.llm.common import numbered, written
+from loadledger.llm.common import written
+from loadledger.sources.resting import rest, with_facts
 
 SEQUENCE = ("row_id long, doc struct<none: boolean, id: long, row_id: long>, lines array<long>, reach array<int>, "
             "starts array<int>, lengths array<int>")
@@ -142,12 +143,13 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Shorter repeats, null texts and empty texts stay as they are.
     """
     columns = [c for c in docs.columns if c != "removed_lines"]
-    kept = numbered(docs.select(F.struct(*columns).alias("doc")), "line-documents")
+    kept = rest(docs.select(F.struct(*columns).alias("doc")), "line-documents")
     source = kept.select("row_id", F.col("doc")[id_col].cast("long").alias("id"), F.col("doc")[text_col].alias("text"))
     runs = written(repeated_runs(source, min_words).groupBy("row_id").agg(
         F.collect_set(F.struct("start", "end")).alias("runs")), "line-removals")
-    rows = kept.join(runs, "row_id", "left").withColumn("new", F.when(
-        F.col("runs").isNotNull(), _without(F.col("doc")[text_col], "runs")))
+    # The removals go to the texts; only texts that lose lines pass through Python.
+    rows = with_facts(kept, runs, "runs")
+    rows = rows.withColumn("new", _without(F.when(F.col("runs").isNotNull(), F.col("doc")[text_col]), "runs"))
     text = F.when(F.col("runs").isNull(), F.col("doc")[text_col]).otherwise(F.col("new.text"))
     return rows.select(*[text.alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in columns],
                        F.coalesce("new.removed", F.lit(0)).alias("removed_lines"))

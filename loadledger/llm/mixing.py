@@ -16,8 +16,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from loadledger.llm.common import numbered, written
+from loadledger.llm.common import written
 from loadledger.llm.hashing import mix
+from loadledger.sources.resting import rest, with_facts
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
@@ -213,13 +214,16 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "
     Documents that the mix doesn't take are left out, as are those without
     words.
     """
-    kept = numbered(docs.select(F.struct(*docs.columns).alias("doc")), "mix-documents")
+    kept = rest(docs.select(F.struct(*docs.columns).alias("doc")), "mix-documents")
     source = kept.select("row_id", F.col("doc")[id_col].cast("long").alias("id"), F.col("doc")[source_col].alias("source"),
                          F.col("doc")[text_col].alias("text"))
     mixture = draw_mixture(source, block_words=block_words, **options)
     parts = mixture.pieces.join(mixture.slots.select("source_no", "block", "use"), ["source_no", "block"]).groupBy(
         "row_id", "use").agg(F.collect_list(F.struct("start", "length")).alias("parts"))
-    rows = kept.join(parts.join(mixture.rows.select("row_id", "size"), "row_id"), "row_id")
+    # A document has few uses, as no source is taken more than a few times.
+    uses = parts.join(mixture.rows.select("row_id", "size"), "row_id").groupBy("row_id").agg(
+        F.collect_list(F.struct("size", "parts")).alias("uses"))
+    rows = with_facts(kept, uses, "uses").select("doc", F.explode("uses").alias("taken")).select("doc", "taken.size", "taken.parts")
     doc_type = kept.schema["doc"].dataType.simpleString()
     cut = rows.select("doc", F.col("doc")[text_col].alias("text"), "size", "parts").mapInArrow(_cut, f"doc {doc_type}, text string")
     return cut.select(*[F.col("text").alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns])

@@ -16,8 +16,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from loadledger.llm.common import components, numbered, written
+from loadledger.llm.common import components, written
 from loadledger.llm.hashing import GOLDEN, Words, mix
+from loadledger.sources.resting import rest, with_facts
 
 #: Rows of a block on the asking side, and on the side that they are compared with.
 BLOCK_ASKING, BLOCK_OTHERS = 500, 2000
@@ -234,7 +235,7 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
     """``docs`` with one row of each class of near copies, the first in the table; all columns stay."""
-    rows = numbered(docs.select(F.struct(*docs.columns).alias("doc")), "near-documents")
+    rows = rest(docs.select(F.struct(*docs.columns).alias("doc")), "near-documents")
     classes = near_duplicates(rows.select("row_id", F.col("doc")[text_col].alias("text")), "row_id", **options)
-    gone = written(classes.where(~F.col("kept")).select(F.col("id").alias("row_id")), "near-removals")
-    return rows.join(gone, "row_id", "left_anti").select("doc.*")
+    gone = written(classes.where(~F.col("kept")).select(F.col("id").alias("row_id"), F.lit(True).alias("gone")), "near-removals")
+    return with_facts(rows, gone, "gone").where("gone is null").select("doc.*")

@@ -283,3 +283,30 @@ def test_hinge_weights_reach_the_optimum():
     best = objective(w)
     assert all(objective(w + step) > best - 1e-4 for step in rng.normal(0, 0.05, (500, 40)))
     assert best < objective(np.zeros(40))
+
+
+def test_repeated_lines_equal_brute_force(spark):
+    """Each run of lines with ten words or more goes if an earlier one equals it; made-up lines."""
+    rng = random.Random(2)
+    lines = [_words(rng, rng.randint(0, 6)) for _ in range(12)] + [_words(rng, 12)]
+    texts = ["\n".join(rng.choice(lines) for _ in range(rng.randint(1, 14))) for _ in range(40)]
+    want, seen = {}, {}
+    split = [text.split("\n") for text in texts]
+    for doc, rows in enumerate(split):
+        for i in range(len(rows)):
+            for j in range(i + 1, len(rows) + 1):
+                if sum(len(row.split()) for row in rows[i:j]) >= 10:
+                    seen.setdefault(tuple(rows[i:j]), (doc, i))
+    for doc, rows in enumerate(split):
+        gone = set()
+        for i in range(len(rows)):
+            for j in range(i + 1, len(rows) + 1):
+                first = seen.get(tuple(rows[i:j]), (doc, i))
+                if first < (doc, i):
+                    # The first copy stays whole where both overlap.
+                    gone |= set(range(max(i, first[1] + j - i) if first[0] == doc else i, j))
+        want[doc] = "\n".join(row for i, row in enumerate(rows) if i not in gone)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs, min_words=10).collect()}
+    assert got == want
+    assert sum(got[i] != text for i, text in enumerate(texts)) > 20
