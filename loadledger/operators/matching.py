@@ -109,10 +109,15 @@ def used_codes(lines: DataFrame, codes: DataFrame | None = None) -> DataFrame:
     return (codes if codes is not None else line_codes(lines)).select("foe_code")
 
 
+def repeated_rate_codes(index: DataFrame) -> DataFrame:
+    """Codes with more than one remaining rate row, and how many they have: their lines are multiplied."""
+    repeated = index.where(~F.col("_variable") & F.col("_first") & (F.col("_rows") > 1))
+    return repeated.select("foe_code", F.col("_rows").cast("long").alias("n_rates"))
+
+
 def merge_enrolments_rates(
     lines: DataFrame,
     rates: DataFrame,
-    check_unique_rates: bool = True,
     codes: DataFrame | None = None,
     index: DataFrame | None = None,
     flag_rows: bool = False,
@@ -127,6 +132,7 @@ def merge_enrolments_rates(
     (b) one key-only stub per orphan code with ``foe_error = 1``;
     (c) one key-only stub per variable code with ``special_code = 1``.
     Lines of orphan codes are dropped.  Lines with a null code stay, unmatched.
+    A code with two remaining rate rows doubles its lines; see :func:`repeated_rate_codes`.
 
     ``codes`` may give the distinct line codes from an earlier, cheaper plan
     (for example the complete lines before their dedup, which have the same
@@ -141,10 +147,6 @@ def merge_enrolments_rates(
     idx = index if index is not None else rate_index(rates)
     var_codes = idx.where(F.col("_variable") & F.col("_first")).select("foe_code")
     remaining = idx.where(~F.col("_variable"))
-    if check_unique_rates:
-        repeated = F.raise_error(F.concat(F.lit("repeated key in remaining rate card: "), F.col("foe_code").cast("string")))
-        # Filtering on the checked count keeps the check in the plan.
-        remaining = remaining.where(F.when(F.col("_rows") > 1, repeated).otherwise(F.col("_rows")) > 0)
     remaining = remaining.select(rates.columns)
     all_codes = idx.where(F.col("_first")).select("foe_code")
 

@@ -143,11 +143,17 @@ def keys_covered(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_enrolments_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merged lines and rates, written as the merged table.
 
-    The job fails when a remaining rate code has two rows, because each of
-    its lines would be priced twice; the other jobs keep such rows as a bag.
+    A rate code with two remaining rows doubles its lines.  Such codes are
+    written as a table of their own, which :func:`repeated_rate_codes` gives.
     """
-    merged = FundingPipeline(spark, tables_dir, check_unique_rates=True).merged
-    return _write_parquet(spark, merged, "merged")
+    pipeline = FundingPipeline(spark, tables_dir)
+    _write_parquet(spark, matching.repeated_rate_codes(pipeline.rate_index), "repeated_rate_codes")
+    return _write_parquet(spark, pipeline.merged, "merged")
+
+
+def repeated_rate_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rate codes whose lines the merge multiplies, because several rate rows remain for them."""
+    return matching.repeated_rate_codes(FundingPipeline(spark, tables_dir).rate_index)
 
 
 def resolve_variable_rates(spark: SparkSession, tables_dir: str) -> DataFrame:

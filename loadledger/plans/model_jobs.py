@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadledger.ml import explain, metrics, models, prepare, tuning
+from loadledger.ml import explain, metrics, models, prepare, store, tuning
 from loadledger.plans.pipeline import FundingPipeline
 from loadledger.session import job_dir, shared_root
 
@@ -23,6 +23,8 @@ from loadledger.session import job_dir, shared_root
 REFERENCE_SCORE_DIVISOR = 4.0
 REFERENCE_SCORE_CUT = 0.5
 IMPORTANCE_CUT = 0.01
+#: What the models are fitted with, besides their rows.
+MODEL_SETTINGS = (models.SEED, models.FOREST_TREES, models.BOOSTING_ROUNDS, models.BOOSTING_DEPTH, models.BOOSTING_STEP)
 METRIC_COLUMNS = ["accuracy", "precision", "recall", "f1", "roc_auc"]
 
 
@@ -74,21 +76,19 @@ class ModelWorkbench:
         return out.select(cols)
 
     def fit(self, name: str, enc: models.Encoding):
-        """Fit one of the three classifiers on the encoded training split (memoised)."""
+        """One of the three classifiers on the encoded training split; a model fitted before comes from the store."""
         key = (name, tuple(s[1:] for s in enc.slots))
         if key in self._fitted:
             return self._fitted[key]
         mode = "positive" if name == "gradient_boosting" else "balanced"
         rows = models.fitting_input(self.encoded(enc, "train", mode))
+        fits = {
+            "logistic_regression": models.fit_logistic,
+            "random_forest": lambda train: models.forest().fit(train),
+            "gradient_boosting": lambda train: models.boosted().fit(train),
+        }
         try:
-            if name == "logistic_regression":
-                model = models.fit_logistic(rows)
-            elif name == "random_forest":
-                model = models.forest().fit(rows)
-            elif name == "gradient_boosting":
-                model = models.boosted().fit(rows)
-            else:
-                raise ValueError(name)
+            model = store.stored_model(rows, f"{name} {MODEL_SETTINGS}", fits[name])
         finally:
             rows.unpersist()
         self._fitted[key] = model
@@ -99,7 +99,10 @@ class ModelWorkbench:
         return self.fit("gradient_boosting", self.full_encoding)
 
     def test_metrics(self, name: str, model, enc: models.Encoding) -> DataFrame:
-        scored = models.score(model, self.encoded(enc, "test"))
+        return self.metrics_row(name, models.score(model, self.encoded(enc, "test")))
+
+    @staticmethod
+    def metrics_row(name: str, scored: DataFrame) -> DataFrame:
         m = metrics.classification_metrics(scored)
         auc = metrics.roc_auc(scored).select("roc_auc")
         return m.withColumn("roc_auc", auc.scalar()).select(F.lit(name).alias("model"), *METRIC_COLUMNS)
@@ -120,7 +123,7 @@ class ModelWorkbench:
         the trees use, so no dense vector of every slot is built per row.
         """
         rows = self.part("validation")
-        path = job_dir(self.spark, "boosted_model")
+        path = job_dir(self.spark, "boosted_model", fresh=True)
         slot_value = explain.slot_expressions(self.full_encoding.slots)
         return explain.attribute_rows(self.spark, self.boosted_model, rows, path, slot_value=slot_value)
 
@@ -134,21 +137,13 @@ class ModelWorkbench:
         # At most one row per source feature column.
         return [r["source_column"] for r in chosen.collect()]
 
-    def search(self, parallelism: int = 8) -> list[tuning.SearchResult]:
-        enc = self.encoding(self.selected_columns)
+    @cached_property
+    def search(self) -> list[tuning.SearchResult]:
+        """Both tuned models, searched on the validation rows and the selected columns."""
+        numeric, categorical = ([c for c in names if c in self.selected_columns] for names in (prepare.NUMERIC_FEATURES, prepare.CATEGORICAL_FEATURES))
         rows = prepare.stratified_folds(self.part("validation"), tuning.N_FOLDS)
-        results = []
-        for name, mode in (("random_forest", "balanced"), ("gradient_boosting", "positive")):
-            weighted = models.fitting_input(
-                enc.transform(prepare.with_weights(rows, self.weights, mode)).select(
-                    "line_ref", "label", "features", "weight", "fold"
-                )
-            )
-            try:
-                results.append(tuning.random_search(name, weighted, parallelism=parallelism))
-            finally:
-                weighted.unpersist()
-        return results
+        return [tuning.random_search(name, prepare.with_weights(rows, self.weights, mode), numeric, categorical)
+                for name, mode in (("random_forest", "balanced"), ("gradient_boosting", "positive"))]
 
 
 def rank_by_auc(results: DataFrame) -> DataFrame:
@@ -285,7 +280,7 @@ def review_queue(spark: SparkSession, tables_dir: str, size: int = REVIEW_QUEUE_
 
 def random_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Random search of forest and boosting settings by 3-fold stratified ROC AUC."""
-    return tuning.search_table(spark, ModelWorkbench(spark, tables_dir).search())
+    return tuning.search_table(spark, ModelWorkbench(spark, tables_dir).search)
 
 
 def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -296,8 +291,7 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     wb = ModelWorkbench(spark, tables_dir)
     baseline = wb.evaluate().withColumn("stage", F.lit("baseline"))
     selected = wb.evaluate(wb.selected_columns).withColumn("stage", F.lit("selected"))
-    enc = wb.encoding(wb.selected_columns)
-    tuned_frames = [wb.test_metrics(r.model_name, r.best_model, enc) for r in wb.search()]
+    tuned_frames = [wb.metrics_row(r.model_name, r.best_model.score(wb.part("test"))) for r in wb.search]
     tuned = tuned_frames[0].unionByName(tuned_frames[1]).withColumn("stage", F.lit("tuned"))
     cols = ["stage", "model", *METRIC_COLUMNS]
     board = baseline.select(cols).unionByName(selected.select(cols)).unionByName(tuned.select(cols))

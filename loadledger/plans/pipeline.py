@@ -28,20 +28,17 @@ class FundingPipeline:
         clean_lines: DataFrame | None = None,
         statement: DataFrame | None = None,
         raw_lines: DataFrame | None = None,
-        check_unique_rates: bool = False,
     ):
         """``raw_lines``, ``clean_lines`` and ``statement`` replace the landed
         inputs when given (for jobs that keep those tables themselves).
         A field code with two remaining rate rows doubles its lines (rows
-        join as a bag); ``check_unique_rates=True`` fails the job instead,
-        as the merge job does."""
+        join as a bag)."""
         self.spark = spark
         self.tables_dir = tables_dir
         self.rate_cols = rate_cols
         self._clean_lines = clean_lines
         self._statement = statement
         self._raw_lines = raw_lines
-        self.check_unique_rates = check_unique_rates
 
     # -- landed tables -------------------------------------------------
     @cached_property
@@ -125,7 +122,6 @@ class FundingPipeline:
         return matching.merge_enrolments_rates(
             self.clean_lines,
             self.clean_rates,
-            self.check_unique_rates,
             codes=self.line_code_set,
             index=self.rate_index,
         )

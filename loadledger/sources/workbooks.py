@@ -16,9 +16,11 @@ A workbook cannot be split, so the parallelism is one file per task slot.
 from __future__ import annotations
 
 import io
+import itertools
 import posixpath
 import re
 import zipfile
+from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -31,6 +33,8 @@ from loadledger.schemas import ENROLMENT_LINES
 MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
+#: Sheet rows that a task decodes at once.
+BLOCK_ROWS = 10_000
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 
 
@@ -62,71 +66,81 @@ def _sheet_part(archive: zipfile.ZipFile, sheet: str) -> str:
     raise ValueError(f"sheet {sheet!r} has no part")
 
 
-def sheet_rows(content: bytes, sheet: str) -> list[list[str | None]]:
-    """The cell values of one sheet as text, row by row (gaps are None)."""
+def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
+    """The elements of one name in a part, each forgotten once it has been used."""
+    with archive.open(part) as file:
+        for _, element in ElementTree.iterparse(file):
+            if element.tag == f"{{{MAIN_NS}}}{name}":
+                yield element
+                element.clear()
+
+
+def _cell_value(cell: ElementTree.Element, shared: list[str]) -> str | None:
+    kind, v = cell.get("t"), cell.find(f"{{{MAIN_NS}}}v")
+    if kind == "inlineStr":
+        node = cell.find(f"{{{MAIN_NS}}}is")
+        return _text(node) if node is not None else None
+    if v is None:
+        return None
+    if kind == "s":
+        return shared[int(v.text)]
+    if kind == "b":
+        return "TRUE" if v.text == "1" else "FALSE"
+    return v.text or ("" if kind == "str" else None)
+
+
+def sheet_rows(content: bytes, sheet: str) -> Iterator[list[str | None]]:
+    """The cell values of one sheet as text, row by row (gaps are None); only the shared strings are held."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        shared: list[str] = []
-        if "xl/sharedStrings.xml" in archive.namelist():
-            root = ElementTree.fromstring(archive.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in root.iter(f"{{{MAIN_NS}}}si")]
-        sheet_xml = ElementTree.fromstring(archive.read(_sheet_part(archive, sheet)))
-    rows: list[list[str | None]] = []
-    for row in sheet_xml.iter(f"{{{MAIN_NS}}}row"):
-        values: dict[int, str | None] = {}
-        for position, cell in enumerate(row.iter(f"{{{MAIN_NS}}}c")):
-            ref = cell.get("r")
-            col = _column_index(_CELL_REF.match(ref).group(1)) if ref else position
-            kind = cell.get("t")
-            v = cell.find(f"{{{MAIN_NS}}}v")
-            if kind == "s":
-                value = shared[int(v.text)] if v is not None else None
-            elif kind == "inlineStr":
-                node = cell.find(f"{{{MAIN_NS}}}is")
-                value = _text(node) if node is not None else None
-            elif kind == "b":
-                value = None if v is None else ("TRUE" if v.text == "1" else "FALSE")
-            else:
-                value = v.text if v is not None else None
-            values[col] = value
-        width = max(values) + 1 if values else 0
-        rows.append([values.get(i) for i in range(width)])
-    return rows
+        strings = "xl/sharedStrings.xml"
+        shared = [_text(si) for si in _elements(archive, strings, "si")] if strings in archive.namelist() else []
+        for row in _elements(archive, _sheet_part(archive, sheet), "row"):
+            values: dict[int, str | None] = {}
+            for position, cell in enumerate(row.iter(f"{{{MAIN_NS}}}c")):
+                ref = cell.get("r")
+                values[_column_index(_CELL_REF.match(ref).group(1)) if ref else position] = _cell_value(cell, shared)
+            yield [values.get(i) for i in range(max(values, default=-1) + 1)]
+
+
+def column_places(header: list[str | None], columns: list[str], header_map: dict[str, str]) -> dict[str, int]:
+    """Where each column lies in the sheet.
+
+    Headers match exactly.  A header that the map doesn't name stands for the
+    column of its own name, unless the map gives that column another header.
+    """
+    mapped = set(header_map.values())
+    names = [header_map.get(h, None if h in mapped else h) for h in header]
+    absent, repeated = ([c for c in columns if test(names.count(c))] for test in (lambda n: n == 0, lambda n: n > 1))
+    if absent or repeated:
+        raise ValueError(f"the sheet lacks the columns {absent} and repeats {repeated}; its headers are {header}")
+    return {c: names.index(c) for c in columns}
 
 
 def _decode(sheet: str, columns: list[str], header_map: dict[str, str]):
-    def run(batches):
-        for pdf in batches:
-            out = []
-            for path, modified, content in zip(pdf["path"], pdf["modificationTime"], pdf["content"]):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for files in batches:
+            for path, modified, content in zip(files["path"], files["modificationTime"], files["content"]):
                 rows = sheet_rows(bytes(content), sheet)
-                if not rows:
+                if (header := next(rows, None)) is None:
                     continue
-                header = [header_map.get(h, h) if h is not None else None for h in rows[0]]
-                where = {name: i for i, name in enumerate(header) if name is not None}
-                name = posixpath.basename(path)
-                if absent := set(columns) - set(where):
-                    raise ValueError(f"{name} lacks the columns {sorted(absent)}")
-                for row in rows[1:]:
-                    record = {c: (row[where[c]] if c in where and where[c] < len(row) else None) for c in columns}
-                    record["source_file"] = name
-                    record["_modified"] = modified
-                    out.append(record)
-            frame = pd.DataFrame(out, columns=[*columns, "source_file", "_modified"])
-            yield frame
+                places = column_places(header, columns, header_map).values()
+                while block := list(itertools.islice(rows, BLOCK_ROWS)):
+                    cells = [[row[i] if i < len(row) else None for i in places] for row in block]
+                    yield pd.DataFrame(cells, columns=columns, dtype=object).assign(source_file=posixpath.basename(path), _modified=modified)
 
     return run
 
 
 def _typed(col: str, data_type: T.DataType) -> F.Column:
+    """A cell's text as its column's type; the job fails if the type can't hold exactly that value."""
     text = F.col(col)
-    if isinstance(data_type, T.StringType):
-        return text
-    if isinstance(data_type, (T.LongType, T.IntegerType)):
-        # Integers may be written as numbers with a fractional zero ("12.0").
-        number = text.cast("decimal(38,10)")
-        broken = F.raise_error(F.concat(F.lit(f"{col} holds a fraction: "), text)).cast(data_type)
-        return F.when(number != F.floor(number), broken).otherwise(number.cast(data_type))
-    return text.cast(data_type)
+    if not isinstance(data_type, (T.LongType, T.IntegerType, T.DecimalType)):
+        return text.cast(data_type)
+    # Whole numbers may be written with a fractional zero ("12.0"), amounts with fewer places.
+    exact = text.cast("decimal(38,18)")
+    value = exact.cast(data_type)
+    broken = F.raise_error(F.concat(F.lit(f"{col} can't hold "), text)).cast(data_type)
+    return F.when(exact != value.cast("decimal(38,18)"), broken).otherwise(value)
 
 
 def read_workbooks(
@@ -138,9 +152,10 @@ def read_workbooks(
 ) -> DataFrame:
     """Rows of ``sheet`` of every .xlsx file under ``path``, typed by ``schema``.
 
-    ``header_map`` renames sheet headers to schema column names (exact,
-    case-sensitive); unknown headers are ignored.  A sheet without one of the
-    columns fails the read, and so does a fraction in an integer column.
+    ``header_map`` gives the schema column of a raw header (exact, with case,
+    white space and line breaks); headers of no column are ignored.  A sheet
+    without one of the columns fails the read, and so does a value that its
+    column's type can't hold exactly: nothing is cut or rounded to fit.
     """
     header_map = header_map or {}
     sheet_columns = [f.name for f in schema.fields if f.name not in ("source_file", "extracted_at")]

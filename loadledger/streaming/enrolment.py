@@ -12,12 +12,12 @@ resumes without losing or doubling lines.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadledger.operators.cleaning import drop_incomplete_lines, finish_clean_lines, row_digest
 from loadledger.schemas import ENROLMENT_LINES
+from loadledger.sources.tables import read_written
 
 CLEAN_LINE_COLUMNS = [c.name for c in ENROLMENT_LINES.fields if c.name != "funding_group"] + [
     "funding_nation",
@@ -63,8 +63,8 @@ def run_enrolment_stream(
 
 def read_clean_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The committed rows of the clean table (the sink's log decides which files count)."""
-    try:
-        return spark.read.parquet(table_path).select(CLEAN_LINE_COLUMNS)
-    except AnalysisException:
-        empty = spark.createDataFrame([], ENROLMENT_LINES)
-        return finish_clean_lines(empty, empty.columns).where(F.lit(False))
+    table = read_written(spark, table_path)
+    if table is not None:
+        return table.select(CLEAN_LINE_COLUMNS)
+    empty = spark.createDataFrame([], ENROLMENT_LINES)
+    return finish_clean_lines(empty, empty.columns).where(F.lit(False))

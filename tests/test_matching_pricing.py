@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-import pytest
-from pyspark.errors import PySparkException
 
 from loadledger.operators import checks, cleaning, matching, pricing, star
 from tests.builders import line, lines_df, rate, rates_df
@@ -59,9 +57,11 @@ def test_cluster_keys_follow_first_seen_order(spark):
     assert names == {1: "Field A", 2: "0", 3: "Field A", 9: "0"}
 
 
-def test_repeated_remaining_rate_fails(spark):
-    with pytest.raises(PySparkException):
-        _merge(spark, [line()], [rate(), rate(funding_cluster="Funding Cluster 3")])[2].collect()
+def test_repeated_remaining_rates_double_their_lines_and_are_reported(spark):
+    _, rates, merged = _merge(spark, [line()], [rate(), rate(funding_cluster="Funding Cluster 3"), rate(foe_code=10102)])
+    lines = merged.where("line_ref is not null").collect()
+    assert sorted(r.funding_cluster for r in lines) == ["Funding Cluster 1", "Funding Cluster 3"]
+    assert [tuple(r) for r in matching.repeated_rate_codes(matching.rate_index(rates)).collect()] == [(lines[0].foe_code, 2)]
 
 
 def test_orphan_and_coverage(spark):

@@ -54,9 +54,10 @@ def test_odd_rows_match_reference_sql(spark, data_dir, name):
     assert got == want
 
 
-def test_merge_job_fails_on_a_repeated_remaining_rate(spark, data_dir):
+def test_merge_job_keeps_repeated_remaining_rates(spark, data_dir):
     odd = os.path.join(data_dir, "odd")
     if not os.path.isdir(odd):
         pytest.skip("no odd tables")
-    with pytest.raises(Exception, match="repeated key"):
-        jobs.merge_enrolments_rates(spark, odd)
+    got = normalise(tuple(r) for r in jobs.merge_enrolments_rates(spark, odd).collect())
+    assert got == normalise(duck_rows(odd, reference_sql("merge_enrolments_rates")))
+    assert jobs.repeated_rate_codes(spark, odd).count() > 0

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import os
 import zipfile
+from decimal import Decimal
 from xml.sax.saxutils import escape
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import types as T
 
+from loadledger.plans import jobs
+from loadledger.schemas import RATE_CARD
 from loadledger.sources.workbooks import read_workbooks, sheet_rows
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -73,7 +77,7 @@ HEADER = [
 def test_sheet_cells_decode(scratch):
     path = os.path.join(scratch, "a.xlsx")
     write_xlsx(path, "Sheet1", [["x", "y", "z"], ["a", None, 1.5], ["b", "c"]], inline_columns={1})
-    assert sheet_rows(open(path, "rb").read(), "Sheet1") == [["x", "y", "z"], ["a", None, "1.5"], ["b", "c"]]
+    assert list(sheet_rows(open(path, "rb").read(), "Sheet1")) == [["x", "y", "z"], ["a", None, "1.5"], ["b", "c"]]
 
 
 def test_workbooks_land_with_declared_types(spark, scratch):
@@ -112,3 +116,35 @@ def test_value_that_does_not_fit_fails(spark, scratch):
     write_xlsx(os.path.join(folder, "enrol_bad.xlsx"), "Sheet1", [HEADER, ["not a number"] + [None] * 14])
     with pytest.raises(PySparkException):
         read_workbooks(spark, folder).collect()
+
+
+RATE_HEADERS = {"Funding\nCluster ": "funding_cluster", "Field code": "foe_code", "Student (max)": "max_student_contrib"}
+RATE_COLUMNS = T.StructType([f for f in RATE_CARD.fields if f.name in RATE_HEADERS.values()])
+
+
+def land_rates(spark, folder: str, header: list[str], *rows: list):
+    """A made-up rate card with raw headers, landed as a table."""
+    os.makedirs(folder, exist_ok=True)
+    write_xlsx(os.path.join(folder, "rates.xlsx"), "Rates", [header, *rows])
+    return jobs.land_workbooks(spark, folder, os.path.join(folder, "table"), "Rates", RATE_COLUMNS, RATE_HEADERS)
+
+
+def test_raw_headers_map_to_columns_in_any_order(spark, scratch):
+    header = ["Student (max)", "funding_cluster", "Funding\nCluster ", "Field code"]
+    rows = [[12.5, "left out", " Cluster 1\n", 10101], [None, "x", "", 10102.0], [12.5, "left out", " Cluster 1\n", 10101]]
+    for _ in range(2):
+        got = land_rates(spark, os.path.join(scratch, "rates"), header, *rows)
+        assert sorted(tuple(r) for r in got.collect()) == [
+            ("", 10102, None), (" Cluster 1\n", 10101, Decimal("12.50")), (" Cluster 1\n", 10101, Decimal("12.50"))]
+
+
+@pytest.mark.parametrize("row", [["c", 12.7, 1], ["c", 12, 12.345], ["c", 12, 99999999999], ["c", "n/a", 1]])
+def test_a_value_that_its_type_can_t_hold_exactly_fails(spark, scratch, row):
+    with pytest.raises(PySparkException):
+        land_rates(spark, os.path.join(scratch, "misfit"), list(RATE_HEADERS), row)
+
+
+@pytest.mark.parametrize("header", [["Funding Cluster ", "Field code", "Student (max)"], [*RATE_HEADERS, "Field code"]])
+def test_a_missing_or_repeated_header_fails(spark, scratch, header):
+    with pytest.raises(PySparkException):
+        land_rates(spark, os.path.join(scratch, "header"), header, ["c", 1, 1, 1][: len(header)])
