@@ -59,4 +59,5 @@ def with_facts(rows: DataFrame, facts: DataFrame, fact: str) -> DataFrame:
 
     arrays = listed.select(PLACE, F.flatten(F.transform("listed", after_gap)).alias("facts"))
     joined = rows.join(arrays.hint("shuffle_hash"), PLACE, "left")
-    return joined.select(*rows.columns, F.get("facts", _number()).alias(fact))
+    # A generator is evaluated where it stands; a plain expression may move up the plan and drag every row's array along.
+    return joined.select(*rows.columns, F.explode(F.array(F.get("facts", _number()))).alias(fact))
