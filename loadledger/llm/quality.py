@@ -11,7 +11,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import DoubleType
@@ -123,10 +122,11 @@ def quality_score(spark: SparkSession, model: QualityModel, text: Column) -> Col
     """
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf(DoubleType())
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    # Only one text of a batch at a time becomes a Python string.
+    @F.arrow_udf(DoubleType())
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = Words(BY_KIND)
         for texts in batches:
-            yield pd.Series([shared.value.score(ngrams(words(text or ""))) for text in texts], dtype="float64")
+            yield pa.array([shared.value.score(ngrams(words(text.as_py() or ""))) for text in texts], pa.float64())
 
     return score(text.cast("string"))
