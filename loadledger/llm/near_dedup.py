@@ -162,31 +162,8 @@ def _links(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return written(rows.select("a", "b", "x", "y").mapInArrow(_similar(threshold), "a long, b long"), "links")
 
 
-def near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-    threshold: float = 0.8, width: int = 5, bands: int = 32, rows: int = 7,
-) -> DataFrame:
-    """Classes of documents joined by chains of near copies: id, class_id, class_size, kept.
-
-    Returns one row per input row.  ``class_id`` is the smallest id of the
-    class, ``class_size`` its number of rows, and ``kept`` is true for exactly
-    one row of each class.  A pair at the threshold shares a band with a
-    probability of 0.9995 at the default 32 bands of 7 rows, closer pairs with
-    more; every link is confirmed on the whole texts.
-
-    Words are what white space separates, compared in lower case.
-    Texts with equal cells are one candidate.  In each bucket of a band all
-    members are compared with its most shared member.  Only members that end
-    up outside that one's component are then compared with the rest of the
-    bucket, block by block, so no link is lost and a large group of copies
-    needs few pairs.
-
-    Null, empty and blank texts are near copies of nothing.  Repeated rows and
-    repeated or null ids are separate documents; a null id sorts last.
-    Other columns are ignored.
-    """
-    source = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col(id_col).cast("long").alias("id"),
-                         F.col(text_col).cast("string").alias("text"))
+def _classes(source: DataFrame, threshold: float = 0.8, width: int = 5, bands: int = 32, rows: int = 7) -> DataFrame:
+    """The classes of ``source`` (row_id, id, text): row_id, id, class_id, class_size, kept."""
     sketches = written(
         source.mapInArrow(_sketches(bands, rows, width),
                           "row_id long, id long, digest binary, bands array<long>, cells binary"), "sketches")
@@ -228,14 +205,45 @@ def near_duplicates(
     classes = written(rows_in.groupBy("component").agg(F.min(order).alias("top"), F.count("*").alias("class_size")).where(
         "class_size > 1"), "sizes")
     return rows_in.join(classes, "component", "left").select(
-        "id", F.when(F.col("top").isNull(), F.col("id")).otherwise(F.col("top.id")).alias("class_id"),
+        "row_id", "id", F.when(F.col("top").isNull(), F.col("id")).otherwise(F.col("top.id")).alias("class_id"),
         F.coalesce("class_size", F.lit(1)).cast("long").alias("class_size"),
         F.coalesce(F.col("row_id") == F.col("top.row_id"), F.lit(True)).alias("kept"))
 
 
-def drop_near_duplicates(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with one row of each class of near copies, the first in the table; all columns stay."""
+def near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+    threshold: float = 0.8, width: int = 5, bands: int = 32, rows: int = 7,
+) -> DataFrame:
+    """Classes of documents joined by chains of near copies: id, class_id, class_size, kept.
+
+    Returns one row per input row.  ``class_id`` is the smallest id of the
+    class, ``class_size`` its number of rows, and ``kept`` is true for exactly
+    one row of each class.  A pair at the threshold shares a band with a
+    probability of 0.9995 at the default 32 bands of 7 rows, closer pairs with
+    more; every link is confirmed on the whole texts.
+
+    Words are what white space separates, compared in lower case.
+    Texts with equal cells are one candidate.  In each bucket of a band all
+    members are compared with its most shared member.  Only members that end
+    up outside that one's component are then compared with the rest of the
+    bucket, block by block, so no link is lost and a large group of copies
+    needs few pairs.
+
+    Null, empty and blank texts are near copies of nothing.  Repeated rows and
+    repeated or null ids are separate documents; a null id sorts last.
+    Other columns are ignored.
+    """
+    source = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col(id_col).cast("long").alias("id"),
+                         F.col(text_col).cast("string").alias("text"))
+    return _classes(source, threshold, width, bands, rows).drop("row_id")
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """``docs`` with one row of each class of near copies; all columns stay.
+
+    The row with the smallest id stays, however the rows are spread over files.
+    """
     rows = rest(docs.select(F.struct(*docs.columns).alias("doc")), "near-documents")
-    classes = near_duplicates(rows.select("row_id", F.col("doc")[text_col].alias("text")), "row_id", **options)
-    gone = written(classes.where(~F.col("kept")).select(F.col("id").alias("row_id"), F.lit(True).alias("gone")), "near-removals")
+    source = rows.select("row_id", F.col("doc")[id_col].cast("long").alias("id"), F.col("doc")[text_col].cast("string").alias("text"))
+    gone = written(_classes(source, **options).where(~F.col("kept")).select("row_id", F.lit(True).alias("gone")), "near-removals")
     return with_facts(rows, gone, "gone").where("gone is null").select("doc.*")

@@ -66,6 +66,11 @@ def test_near_duplicates_ignore_case(spark):
     assert {r.id: r.class_id for r in near_dedup.near_duplicates(rows).collect()} == {1: 1, 2: 1, 3: 1, 4: 4}
 
 
+def test_the_copy_that_stays_doesn_t_depend_on_the_files(spark, docs, texts):
+    other = near_dedup.drop_near_duplicates(docs.orderBy(F.col("doc_id").desc()).coalesce(1))
+    assert sorted(map(str, other.collect())) == sorted(map(str, near_dedup.drop_near_duplicates(docs.repartition(5)).collect()))
+
+
 def test_repeated_lines_go_and_first_copies_stay(docs, texts):
     got = line_dedup.drop_repeated_lines(docs)
     rows = {r.doc_id: r for r in got.collect()}
