@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loadledger.session import job_dir
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+TEXT_BATCH_BYTES = 4 << 20
+
+
+def bound_text_batches(spark: SparkSession) -> None:
+    """Let texts go to Python in batches of about 4 MB, unless the session sets a size itself.
+
+    Spark's own 64 MB exist several times over in each running task: as rows,
+    as Arrow data on both sides, and as what is computed from them.
+    """
+    if BATCH_BYTES not in spark.conf.getAll:
+        spark.conf.set(BATCH_BYTES, str(TEXT_BATCH_BYTES))
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet in the session's shared folder and read it back.
