@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loadledger.llm.bpe import encode_texts
-from loadledger.llm.common import table, written
+from loadledger.llm.common import bound_text_batches, table, written
 from loadledger.llm.line_dedup import drop_repeated_lines
 from loadledger.llm.mixing import mixed_documents
 from loadledger.llm.near_dedup import drop_near_duplicates
@@ -25,11 +25,13 @@ def _sized(docs: DataFrame) -> DataFrame:
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose quality score reaches the threshold."""
+    bound_text_batches(spark)
     return docs.where(quality_score(spark, quality_model(spark, tables_dir, docs), F.col("text")) >= QUALITY_THRESHOLD)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without passages that an earlier document has; those of which nothing is left go."""
+    bound_text_batches(spark)
     cleaned = drop_repeated_lines(docs)
     left = cleaned.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S"))
     return _sized(left.select(*docs.columns))
@@ -37,16 +39,19 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies."""
+    bound_text_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often, and as much of them, as the target weights of their sources ask for."""
+    bound_text_batches(spark)
     return _sized(mixed_documents(docs))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document: doc_id, ids."""
+    bound_text_batches(spark)
     return encode_texts(docs).withColumnRenamed("id", "doc_id")
 
 
