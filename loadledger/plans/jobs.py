@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadledger.operators import accounting, checks, cleaning, matching, pricing, profiling, reconcile, reports
+from loadledger.operators import accounting, checks, cleaning, follow_up, matching, pricing, profiling, reconcile, reports
 from loadledger.functions.text import strip_ws
+from loadledger.ml.prepare import latest_review_labels
 from loadledger.plans.pipeline import FundingPipeline
 from loadledger.schemas import ENROLMENT_LINES
 from loadledger.session import job_dir
@@ -405,3 +406,28 @@ def funding_group_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def indicator_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequencies of the two rate-card indicators before and after recoding."""
     return profiling.indicator_value_counts(FundingPipeline(spark, tables_dir).raw_rates)
+
+
+# -- after the reconciliation ---------------------------------------------------
+def allocate_stated_funding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stated amount shared among the courses that earned it, to the cent."""
+    p = FundingPipeline(spark, tables_dir)
+    return follow_up.allocate_stated_funding(p.fact_with_cluster, p.statement_now)
+
+
+def track_funding_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each provider's gap between calculated and stated funding at the end of each month."""
+    p = FundingPipeline(spark, tables_dir)
+    return follow_up.track_funding_gaps(p.priced, p.raw_statement)
+
+
+def estimate_discrepancy_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Funding that rests on lines with discrepancies, estimated from the reviewed lines."""
+    p = FundingPipeline(spark, tables_dir)
+    return follow_up.estimate_discrepancy_exposure(p.priced, latest_review_labels(p.raw_reviews))
+
+
+def find_discrepancy_patterns(spark: SparkSession, tables_dir: str, min_share: float = follow_up.MIN_SHARE) -> DataFrame:
+    """Rates of discrepancy under each common combination of line attributes."""
+    p = FundingPipeline(spark, tables_dir)
+    return follow_up.find_discrepancy_patterns(p.priced, latest_review_labels(p.raw_reviews), min_share)
