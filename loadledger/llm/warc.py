@@ -13,18 +13,21 @@ import gzip
 import hashlib
 import uuid
 from collections.abc import Iterator
+from math import isqrt
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from loadledger.llm.common import written
 from loadledger.session import job_dir
 
 CAPTURED = "2000-01-01T00:00:00Z"
 ROLL_BYTES = 64 << 20
+#: The most payload that one task writes.
+SHARD_BYTES = 1 << 30
 #: Shorter payloads are stored again rather than referred to.
 REVISIT_BYTES = 1000
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -107,6 +110,36 @@ def _committer(folder: str):
     return run
 
 
+def in_shards(rows: DataFrame) -> DataFrame:
+    """``rows`` (page_id, payload) dealt to one partition per shard, each a range of page ids.
+
+    The borders come from exact sums of payload bytes, so they depend on the
+    rows alone, not on a sample or on how the rows lie in files.  Shards grow
+    with the root of the whole up to 1 GB.  Rows without an id go to the first
+    shard; rows with equal ids stay together.
+    """
+    sizes = written(rows.groupBy("page_id").agg(F.sum(F.length("payload") + 1).alias("bytes")), "warc-sizes")
+    total, n, low, high = sizes.agg(F.sum("bytes"), F.count("page_id"), F.min("page_id"), F.max("page_id")).first()
+    if not n:
+        return rows.coalesce(1)
+    shard_bytes = min(SHARD_BYTES, isqrt(total << 20) + 1)
+    # A running sum in two steps, over about as many stretches of ids as the root of their number.
+    bits = ((high - low) // (isqrt(n) + 1)).bit_length()
+    stretch = F.shiftright("page_id", min(bits, 63)).alias("stretch")
+    ids = sizes.where("page_id is not null").select("page_id", "bytes", stretch)
+    ahead = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    bases = ids.groupBy("stretch").agg(F.sum("bytes").alias("all")).select("stretch", F.coalesce(F.sum("all").over(ahead), F.lit(0)).alias("base"))
+    inside = Window.partitionBy("stretch").orderBy("page_id").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("base") + F.coalesce(F.sum("bytes").over(inside), F.lit(0))
+    starts = ids.join(bases, "stretch").withColumn("shard", F.floor(before / shard_bytes).cast("int")).groupBy("stretch", "shard").agg(
+        F.min("page_id").alias("first"))
+    starts = written(starts.groupBy("stretch").agg(F.collect_list(F.struct("first", "shard")).alias("starts")), "warc-shards")
+    shards = starts.agg(F.max(F.array_max("starts.shard"))).first()[0] + 1
+    own = F.array_max(F.filter("starts", lambda start: start["first"] <= F.col("page_id")))["shard"]
+    placed = rows.withColumn("stretch", stretch).join(starts, "stretch", "left").withColumn("shard", F.coalesce(own, F.lit(0)))
+    return placed.select(*rows.columns, "shard").repartitionById(shards, "shard").drop("shard")
+
+
 def write_archives(
     pages: DataFrame, folder: str | None = None, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html",
     roll_bytes: int = ROLL_BYTES, captured: str = CAPTURED,
@@ -119,6 +152,7 @@ def write_archives(
     null payload is empty; a null id or URL leaves its field out.  ``folder``
     must be new and reachable from every executor; by default it lies in the
     session's shared folder.  The manifest is kept there as ``manifest``.
+    The same rows give the same files, byte by byte, in any order or partitioning.
     """
     folder = folder or job_dir(pages.sparkSession, "warc", fresh=True)
     payload = F.encode(F.coalesce(F.col(payload_col).cast("string"), F.lit("")), "UTF-8")
@@ -128,7 +162,7 @@ def write_archives(
         F.max("page_id").alias("latest"), F.count("*").alias("n")).where("n > 1").drop("n"), "warc-copies")
     rows = rows.join(copies, "digest", "left").select(
         "page_id", "url", "payload", F.when(~F.col("latest").eqNullSafe(F.col("page_id")), F.col("latest")).alias("refers_to"))
-    ordered = rows.repartitionByRange("page_id", "url").sortWithinPartitions("page_id", "url", F.sha1("payload"))
+    ordered = in_shards(rows).sortWithinPartitions("page_id", "url", F.sha1("payload"))
     files = written(ordered.mapInArrow(_writer(folder, roll_bytes, captured), "file string, written_as string, records long, bytes long"), "warc-files")
     files.mapInArrow(_committer(folder), "file string, records long, bytes long").write.parquet(f"{folder}/manifest")
     return folder, pages.sparkSession.read.parquet(f"{folder}/manifest")

@@ -144,6 +144,21 @@ def test_archives_round_trip(spark):
     assert bytes(got[2].payload).decode() == long and got[1].payload_bytes == 1200
 
 
+def test_archives_are_the_same_files_each_time(spark):
+    """Made-up pages with far-apart, repeated and null ids, and payloads of very different sizes."""
+    rng = random.Random(8)
+    ids = [None, None, -(2**63), 2**63 - 1, *range(400), 7, 7]
+    pages = spark.createDataFrame([(i, f"http://example.org/{n}", _words(rng, rng.choice([0, 5, 3000]))) for n, i in enumerate(ids)],
+                                  "page_id long, url string, html string")
+    runs = []
+    for rows in (pages.repartition(7), pages.orderBy(F.rand(3)).coalesce(2)):
+        folder, manifest = warc.write_archives(rows, roll_bytes=200_000)
+        system, path = warc.opened(folder)
+        runs.append({row.file: hashlib.sha1(system.open_input_stream(f"{path}/{row.file}", compression=None).read()).hexdigest() for row in manifest.collect()})
+        assert warc.read_archives(folder, manifest).count() == len(ids)
+    assert runs[0] == runs[1] and len({name[:11] for name in runs[0]}) > 1
+
+
 def test_targets_stop_at_three_times_the_size():
     assert mixing.targets([100, 100], [5, 2]) == pytest.approx([200 * 5 / 7, 200 * 2 / 7])
     assert mixing.targets([10, 100, 0], [5, 2, 1]) == pytest.approx([30, 80, 0])
