@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -37,3 +39,19 @@ def test_trees_learn_and_attributions_add_up_to_the_log_odds(rows):
     total = parts.groupBy("line_ref").agg((F.sum("attribution") + F.first("base_value")).alias("odds"))
     both = total.join(scores, "line_ref").select("odds", F.ln(F.col("probability") / (1 - F.col("probability"))).alias("want")).toPandas()
     assert len(both) == 3002 and np.allclose(both["odds"], both["want"], atol=1e-5)
+
+
+def test_leaf_tables_of_long_paths_equal_the_sum_over_subsets():
+    z = np.random.default_rng(2).random(9)
+    table = explain.leaf_table(2.0, z)
+    assert table.shape == (512, 9)
+    o = np.array([1, 0, 1, 1, 0, 0, 1, 0, 1])
+
+    def with_known(known: int) -> float:
+        return 2.0 * np.prod([o[j] if known >> j & 1 else z[j] for j in range(9)])
+
+    got = table[(o << np.arange(9)).sum()]
+    for i in (0, 4):
+        subsets = [s for s in range(512) if not s >> i & 1]
+        want = sum((with_known(s | 1 << i) - with_known(s)) / (9 * math.comb(8, s.bit_count())) for s in subsets)
+        assert np.isclose(got[i], want)
