@@ -48,3 +48,12 @@ def test_gap_is_explained_by_repeated_and_variable_lines(spark, scratch):
 def test_gaps_add_up_to_the_reconciliation(spark, small_tables):
     explained = jobs.explain_funding_gaps(spark, small_tables).agg({"delta": "sum"}).first()[0]
     assert explained == jobs.reconcile_funding(spark, small_tables).agg({"delta": "sum"}).first()[0]
+
+
+def test_load_is_accounted_for_from_the_rows_left_out(spark):
+    raw = spark.createDataFrame([("a", 1.0), ("a", 1.0), ("a", None), ("b", 0.5)], "source_file string, eftsl double")
+    left_out = spark.createDataFrame([("a", 1.0, "repeated"), ("a", None, "incomplete"), ("b", 0.5, "orphan_code")],
+                                     "source_file string, eftsl double, outcome string")
+    rows = accounting.load_by_outcome(accounting.with_priced_rest(raw, left_out)).collect()
+    assert {(r.source_file, r.outcome): (r.n_rows, r.eftsl) for r in rows} == {
+        ("a", "priced"): (1, 1), ("a", "repeated"): (1, 1), ("a", "incomplete"): (1, 0), ("b", "orphan_code"): (1, Decimal("0.5"))}
