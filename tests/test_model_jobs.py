@@ -6,7 +6,7 @@ from threading import Barrier
 
 import pytest
 
-from loadledger.ml import models
+from loadledger.ml import models, tuning
 from loadledger.plans.model_jobs import ModelWorkbench
 
 
@@ -30,3 +30,14 @@ def test_the_three_classifiers_are_fitted_at_the_same_time(spark, workbench):
     workbench.test_scores = scores
     rows = {r.model: (r["rank"], r.roc_auc) for r in workbench.evaluate().collect()}
     assert rows == {"gradient_boosting": (1, 1.0), "logistic_regression": (2, 1.0), "random_forest": (3, 0.0)}
+
+
+def test_both_models_are_searched_at_the_same_time(workbench, monkeypatch):
+    both_started = Barrier(2, timeout=60)
+
+    def search(name, rows, numeric, categorical):
+        both_started.wait()
+        return name, rows.first().weight, numeric, categorical
+
+    monkeypatch.setattr(tuning, "random_search", search)
+    assert workbench.search == [("random_forest", 1.0, ["eftsl"], []), ("gradient_boosting", 1.0, ["eftsl"], [])]
