@@ -198,6 +198,28 @@ def test_importance_and_selection(spark):
     assert chosen == ["course_type_broad"]
 
 
+def test_mean_attributions_need_no_table_of_rows_times_slots(spark):
+    def inner(feature, at, left, cover):
+        split = {"featureIndex": feature, "numCategories": 2 if at == 1.0 else -1, "leftCategoriesOrThreshold": [at]}
+        return {"leftChild": left, "rightChild": left + 1, "prediction": 0.0, "cover": cover, "split": split}
+
+    def leaf(value, cover):
+        return {"leftChild": -1, "rightChild": -1, "prediction": value, "cover": cover}
+
+    slots = [(0, "course_type_broad", "x"), (1, "course_type_broad", "y"), (2, "unit_id", "u"), (3, "eftsl", None)]
+    trees = [explain.build_tree({0: inner(1, 1.0, 1, 6.0), 1: leaf(0.7, 2.0), 2: inner(3, 0.5, 3, 4.0), 3: leaf(-0.4, 1.0), 4: leaf(0.3, 3.0)}, 0.5)]
+    rows = spark.createDataFrame(
+        [(1, "x", "u", 0.2), (2, "y", "u", 0.9), (3, "y", None, 0.9), (4, "unseen", "u", 0.5), (5, None, "u", None)],
+        "line_ref long, course_type_broad string, unit_id string, eftsl double").repartition(3)
+    lineage = spark.createDataFrame(slots, "slot int, source_column string, level string")
+    by_row = explain.attribute_trees(trees, rows, slot_value=explain.slot_expressions(slots))
+    means = explain.mean_attributions(trees, rows, slots)
+    assert sorted(r.slot for r in means.collect()) == [1, 3]
+    want, got = ({r.slot: (r.importance, r["rank"]) for r in explain.feature_importance(a, lineage).collect()} for a in (by_row, means))
+    assert got.keys() == want.keys() and all(got[s] == pytest.approx(want[s]) for s in want)
+    assert explain.mean_attributions(trees, rows.limit(0), slots).count() == 0
+
+
 def test_training_set_has_one_row_per_reviewed_line(spark, small_tables):
     from loadledger.plans.model_jobs import ModelWorkbench
 
