@@ -35,6 +35,13 @@ def test_reconciliation_shuffles_the_lines_once(spark, small_tables):
     assert len(dedup_exchanges) == 1
 
 
+def test_lines_are_shuffled_before_they_are_compared(spark, small_tables):
+    plan = _plan(FundingPipeline(spark, small_tables).clean_lines)
+    above, below = plan.split("Exchange hashpartitioning")
+    assert "HashAggregate" in above
+    assert "HashAggregate" not in below
+
+
 def test_scans_read_only_needed_columns(spark, small_tables):
     plan = _plan(jobs.profile_numeric(spark, small_tables))
     schema = [line for line in plan.splitlines() if "ReadSchema" in line][0]
