@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from loadledger.operators import cleaning
 from loadledger.plans import jobs
 from loadledger.plans.pipeline import FundingPipeline
 
@@ -42,6 +43,11 @@ def test_lines_are_shuffled_before_they_are_compared(spark, small_tables):
     assert "HashAggregate" not in below
 
 
+def test_equal_clean_lines_are_counted_after_one_shuffle(spark, small_tables):
+    plan = _plan(cleaning.counted_clean_lines(FundingPipeline(spark, small_tables).raw_lines))
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_scans_read_only_needed_columns(spark, small_tables):
     plan = _plan(jobs.profile_numeric(spark, small_tables))
     schema = [line for line in plan.splitlines() if "ReadSchema" in line][0]
